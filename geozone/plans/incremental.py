@@ -48,8 +48,16 @@ class IncrementalGold:
         batch = trips.where(F.col("source_file").isin(files))
         lab = label_ends(batch, self.index, CURRENT_ENDS)
         rows = explode_features(explode_features(lab, "pickup", "pickup_zone"), "dropoff", "dropoff_zone")
-        (rows.select("trip_id", "pickup_zone", "dropoff_zone", "source_file")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.table))
+        # replace only the partitions of these files (insertInto reads the
+        # overwrite mode from the session, not from writer options)
+        conf = self.spark.conf
+        before = conf.get("spark.sql.sources.partitionOverwriteMode")
+        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            (rows.select("trip_id", "pickup_zone", "dropoff_zone", "source_file")
+             .write.mode("overwrite").insertInto(self.table))
+        finally:
+            conf.set("spark.sql.sources.partitionOverwriteMode", before)
         (self.spark.createDataFrame([(f,) for f in files], "source_file string")
          .withColumn("processed_at", F.current_timestamp())
          .write.mode("append").insertInto(self.log))
