@@ -236,13 +236,13 @@ def geometry_from_wkt(wkt) -> Column:
     """
     wkt = _col(wkt)
     kw = wkt_type(wkt)
-    body = F.regexp_replace(wkt, r"^\s*[A-Za-z]+(\s+(ZM|Z|M))?\s*", "")
+    body = F.regexp_replace(wkt, r"(?i)^\s*[a-z]+(\s+(zm|z|m))?\s*", "")
     js = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})(\s+{_NUM})*", '["$1","$2"]')
     js = F.translate(js, "()", "[]")
     empty = F.upper(F.trim(body)) == "EMPTY"
     cast_ring = lambda r: F.transform(r, lambda v: F.struct(F.get(v, 0).try_cast("double").alias("x"),
                                                            F.get(v, 1).try_cast("double").alias("y")))
-    pt = F.from_json(js, "array<string>")
+    pt = F.get(F.from_json(js, "array<array<string>>"), 0)
     line = F.from_json(js, "array<array<string>>")
     poly = F.from_json(js, "array<array<array<string>>>")
     multi = F.from_json(js, "array<array<array<array<string>>>>")

@@ -141,9 +141,13 @@ def tessellate(zones: DataFrame, res: int, keys: list[str], geom_col: str = "geo
     chips = T.cover(T.zone_edges(zones, geom_col), res, keys).drop("edges")
     cx, cy = grid.cell_centre(F.col("q"), F.col("r"), res)
     chips = chips.withColumn("cx", cx).withColumn("cy", cy)
-    shapes = zones.select(*keys, W.flatten(F.col(geom_col)).alias("__flat"))
+    shapes = zones.select(*[F.col(k).alias(f"__s_{k}") for k in keys], W.flatten(F.col(geom_col)).alias("__flat"))
+    same = None
+    for k in keys:                      # null-safe: labels may be null
+        c = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+        same = c if same is None else same & c
     border = (chips.where(~F.col("is_core"))
-              .join(F.broadcast(shapes), keys, "inner")
+              .join(F.broadcast(shapes), same, "inner")
               .withColumn("__clip", _make_clip_udf(s)(F.col("__flat"), F.col("cx"), F.col("cy")))
               .where(F.col("__clip.area") > 0)
               .select(*keys, "cell", "is_core", F.col("__clip.wkb").alias("wkb"), F.col("__clip.area").alias("area")))

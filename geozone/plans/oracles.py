@@ -177,7 +177,7 @@ def _problems_sql() -> str:
         ("negative_total", "coalesce(total_amount < 0, false)"),
     ]
     items = ", ".join(f"CASE WHEN {c} THEN '{n}' END" for n, c in rules)
-    return f"list_filter([{items}], x -> x IS NOT NULL)"
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
 TRIP_VALIDATION = f"""
