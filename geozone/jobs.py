@@ -50,13 +50,15 @@ def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one task per core.
 
     A large input already arrives in many file splits and is left alone; a
-    small file read as a handful of splits is hash-spread over the cores
-    (deterministically, so a retried task sees the same rows).
+    small file read as a handful of splits is spread round-robin over the
+    cores.  Round-robin names no column, so Catalyst still prunes the scan to
+    the columns a job uses, and Spark sorts each partition first so a
+    retried task sees the same rows.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores)
     return df
 
 
