@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .links import components
@@ -26,7 +26,7 @@ from .tables import read, settle
 from .words import WordReader, as_long, mix, shingle_sets, slices
 
 #: A shingle is common when about this share of the documents has it.
-COMMON = 0.002
+COMMON = 0.0002
 MEMBERS_A_PART = 2000
 
 
@@ -64,7 +64,8 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, set_a and set_b (128 bits that name
-    the set), group_id (names prefix and size) and the prefix itself."""
+    the set), group_id (names prefix and size) and the prefix.  Of a batch's rows with
+    one group_id only the first has the prefix."""
     by_code = np.argsort(common)
     ordered = common[by_code]
 
@@ -73,7 +74,7 @@ def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) ->
         for batch in batches:
             n = np.zeros(batch.num_rows, dtype=np.int64)
             names = np.zeros((3, batch.num_rows), dtype=np.uint64)
-            firsts = [None] * batch.num_rows
+            firsts, seen = [None] * batch.num_rows, set()
             for row, codes in _sets(batch, reader, size):
                 n[row] = len(codes)
                 names[0, row], names[1, row] = codes.sum(), mix(codes ^ np.uint64(0x5BF03635)).sum()
@@ -83,7 +84,9 @@ def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) ->
                 length = len(codes) - int(np.ceil(similar * len(codes) - 1e-9)) + 1
                 first = codes[np.argsort(rank, kind="stable")[:length]]
                 names[2, row] = mix(first * np.arange(1, 2 * length, 2, dtype=np.uint64)).sum() + np.uint64(len(codes))
-                firsts[row] = as_long(first)
+                if names[2, row] not in seen:  # one of a group speaks for it
+                    firsts[row] = as_long(first)
+                    seen.add(names[2, row])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), *(pa.array(as_long(x)) for x in names), pa.array(firsts, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "group_id", "prefix"])
@@ -104,38 +107,37 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
     wanted = settle(placed.select(F.col("b").alias("doc_id"), "a", "part", F.lit(1).alias("role")).unionByName(
         placed.select(F.col("a").alias("doc_id"), "a", "part", F.lit(0).alias("role")).distinct()))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(fold_case=True)
-        for batch in batches:
-            codes = [b""] * batch.num_rows
-            for row, found in _sets(batch, reader, size, 4):
-                codes[row] = found.tobytes()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(codes, pa.binary())],
-                                             names=["doc_id", "a", "part", "role", "codes"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_for = None, None
+        reader, held, held_for = WordReader(fold_case=True), [], None
         for batch in batches:
-            a, b = [], []
-            for doc, hub, part, role, codes in zip(*(c.to_pylist() for c in batch.columns)):
-                codes = np.frombuffer(codes, dtype=np.uint64)
-                if role == 0:
-                    held, held_for = codes, (hub, part)
-                elif held_for == (hub, part):
-                    place = np.minimum(np.searchsorted(held, codes), len(held) - 1)
-                    both = int((held[place] == codes).sum())
-                    if 100 * both >= percent * (len(held) + len(codes) - both):
-                        a.append(hub)
-                        b.append(doc)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            hub, part, role, doc = (batch.column(i).to_numpy() for i in range(4))
+            passed = np.zeros(batch.num_rows, dtype=bool)
+            for row, codes in _sets(batch, reader, size, 4):
+                if held_for != (hub[row], part[row]):
+                    held, held_for = [], (hub[row], part[row])
+                if role[row] == 0:  # more than one where rows share a doc_id
+                    held.append(codes)
+                    continue
+                for other in held:
+                    place = np.minimum(np.searchsorted(other, codes), len(other) - 1)
+                    both = int((other[place] == codes).sum())
+                    passed[row] |= 100 * both >= percent * (len(other) + len(codes) - both)
+            yield pa.RecordBatch.from_arrays([pa.array(hub[passed]), pa.array(doc[passed])], names=["a", "b"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    return (texts.select("doc_id", "a", "part", "role", "text")
-            .mapInArrow(encode, "doc_id long, a long, part long, role int, codes binary")
+    return (texts.select("a", "part", "role", "doc_id", "text")
             .repartition("a", "part").sortWithinPartitions("a", "part", "role")
             .mapInArrow(compare, "a long, b long"))
 
 
+def may_link(n_a: Column, n_b: Column, met: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough if their prefixes have
+    ``met`` shingles in common: beyond the prefixes they share at most the rest of
+    one of them."""
+    beyond = F.ceil(F.greatest(n_a, n_b) * percent / 100) - 1
+    return (100 + percent) * (met + beyond) >= percent * (n_a + n_b)
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -150,40 +152,44 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     profile = settle(prefixes(docs, size, percent / 100, common_shingles(docs, size)))
     usable = profile.where("doc_id is not null and n_shingles > 0")
     # Documents with one and the same set are linked without a comparison.
-    sets = usable.groupBy("set_a", "set_b", "n_shingles", "group_id").agg(F.min("doc_id").alias("doc_id"))
-    same = usable.join(sets.select("set_a", "set_b", "n_shingles", F.col("doc_id").alias("b")), ["set_a", "set_b", "n_shingles"])
-    same = same.select(F.col("doc_id").alias("a"), "b").where("a <> b")
-    sets = settle(sets.select("doc_id", "n_shingles", "group_id"))
-    groups = sets.groupBy("group_id", "n_shingles").agg(F.min("doc_id").alias("lead"))
-
-    # Each prefix shingle with the groups that have it; one shingle alone finds nobody.
-    leads = usable.join(groups.select(F.col("lead").alias("doc_id"), "group_id", "n_shingles"), ["doc_id", "group_id", "n_shingles"])
+    name = ["set_a", "set_b", "n_shingles"]
+    sets = usable.groupBy(*name, "group_id").agg(F.min("doc_id").alias("rep"))
+    members = settle(usable.select(*name, "doc_id").join(sets, name).select("doc_id", "rep", "group_id", "n_shingles"))
+    sets = members.where("doc_id = rep").select("rep", "group_id", "n_shingles").distinct()
+
+    # Who meets at a prefix shingle: a hub, the smallest doc_id, and all others.
     shared = Window.partitionBy("shingle")
-    met = (leads.dropDuplicates(["doc_id", "group_id"]).select("doc_id", "group_id", "n_shingles", F.explode("prefix").alias("shingle"))
-           .withColumns({"hub": F.min("doc_id").over(shared), "most": F.max("doc_id").over(shared)})
-           .where("hub <> most").drop("most"))
-    met = settle(met)
-    hubs = met.where("hub <> doc_id").select("group_id", "n_shingles", F.col("hub").alias("a")).distinct()
-    own = groups.select("group_id", "n_shingles", F.col("lead").alias("a"))
-    first = (sets.join(hubs.unionByName(own), ["group_id", "n_shingles"]).where("a <> doc_id")
-             .select("a", F.col("doc_id").alias("b")).distinct())
-    links = settle(same.unionByName(similar_pairs(first, docs, size, percent)))
-
-    # Pairs not yet in one component, of sizes that allow the similarity.
+    met = settle(usable.select("doc_id", F.explode("prefix").alias("shingle"))
+                 .withColumns({"hub": F.min("doc_id").over(shared), "last": F.max("doc_id").over(shared)})
+                 .where("hub <> last").drop("last"))
+    group_of = members.select("doc_id", "group_id", "n_shingles")
+    rep_of = members.select(F.col("doc_id").alias("hub"), F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"))
+    hubs = (met.groupBy("doc_id", "hub").agg(F.count("*").alias("met")).where("doc_id <> hub")
+            .join(rep_of, "hub").join(group_of, "doc_id")
+            .where(may_link(F.col("n_a"), F.col("n_shingles"), F.col("met"), percent)).select("group_id", "a"))
+    leads = sets.groupBy("group_id").agg(F.min("rep").alias("a"))
+    first = settle(sets.join(hubs.unionByName(leads).distinct(), "group_id").where("a <> rep")
+                   .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
+    copies = members.where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
+    links = settle(copies.unionByName(similar_pairs(first, docs, size, percent)))
+
+    # Then whoever met without being in one component yet, if the sizes allow a link.
     found = settle(components(links))
-    part_of = F.coalesce("component", "doc_id")
-    placed = sets.join(found, sets.doc_id == found.id, "left").select("doc_id", "group_id", "n_shingles", part_of.alias("component"))
-    placed = settle(placed)
-    lists = met.select("shingle", "group_id", "n_shingles").unionByName(
-        own.select(F.col("group_id").alias("shingle"), "group_id", "n_shingles"))
-    spread = lists.join(placed, ["group_id", "n_shingles"]).select("shingle", "doc_id", "n_shingles", "component")
-    mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    spread = settle(spread.join(mixed.select("shingle"), "shingle"))
-    left, right = (spread.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component"))) for side in "ab")
-    rest = (left.join(right, "shingle").where("component_a < component_b")
+    placed = members.join(found, members.doc_id == found.id, "left").select(
+        "doc_id", "rep", "group_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    crowds = met.select("shingle", "doc_id").unionByName(sets.select(F.col("group_id").alias("shingle"), F.col("rep").alias("doc_id")))
+    mixed = settle(crowds.join(placed.select("doc_id", "group_id", "component"), "doc_id")
+                   .withColumns({"low": F.min("component").over(shared), "high": F.max("component").over(shared)})
+                   .where("low <> high").select("shingle", "group_id").distinct()
+                   .join(placed.where("doc_id = rep").drop("doc_id"), "group_id"))
+    left, right = (mixed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("rep", "group_id", "n_shingles", "component"))) for side in "ab")
+    one_group = F.max(F.col("group_id_a") == F.col("group_id_b"))
+    rest = (left.join(right, "shingle").where("component_a <> component_b and rep_a < rep_b")
             .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    rest = settle(rest.join(first, ["a", "b"], "left_anti").join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+            .groupBy(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+            .agg(F.first("n_shingles_a").alias("n_a"), F.first("n_shingles_b").alias("n_b"), F.count("*").alias("met"), one_group.alias("one_group"))
+            .where(F.col("one_group") | may_link(F.col("n_a"), F.col("n_b"), F.col("met"), percent)).select("a", "b"))
+    rest = settle(rest.join(first, ["a", "b"], "left_anti"))
     found = components(links.unionByName(similar_pairs(rest, docs, size, percent)))
     return (profile.join(found, profile.doc_id == found.id, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -84,6 +84,15 @@ class WordReader:
                 np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, base)]))
                 for base in (_BASE, _BASE_INVERSE))
 
+    def sums(self, text: Text) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums s and factors f: (s[end] - s[start]) * f[start] depends only on
+        the bytes from start to end."""
+        n = len(text.data)
+        self._grow(n + 1)
+        sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(self.values[text.data] * self.powers[:n], out=sums[1:])
+        return sums, self.inverses
+
     def __call__(self, text: Text) -> Words:
         n = len(text.data)
         inside = np.zeros(n + 2, dtype=bool)
@@ -94,10 +103,8 @@ class WordReader:
         opens[edges] |= inside[edges + 1]
         closes[edges - 1] |= inside[edges]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        self._grow(n)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(self.values[text.data] * self.powers[:n], out=sums[1:])
-        code = mix((sums[end] - sums[start]) * self.inverses[start] + (end - start).astype(np.uint64))
+        sums, inverses = self.sums(text)
+        code = mix((sums[end] - sums[start]) * inverses[start] + (end - start).astype(np.uint64))
         doc = np.searchsorted(text.offsets, start, side="right") - 1
         return Words(doc, start, end, code)
 
