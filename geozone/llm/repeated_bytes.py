@@ -15,8 +15,10 @@ window only if their anchors are equal.  So the work falls apart by anchor:
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,11 @@ _PLACE_BITS = 28
 
 
 def _pieces(text: Text, reader: WordReader) -> tuple[np.ndarray, ...]:
-    """(text, start, bytes, anchor, body) of each piece: body is a code of its bytes."""
+    """(text, start, bytes, anchor, body, at) of each piece: body is a code of its bytes,
+    at the anchor's place in it."""
     n = len(text.data)
     if n < LENGTH:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.int64))
     sums, inverses = reader.sums(text)
     code = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverses[:n - ANCHOR + 1])
     best = (code & ~np.uint64((1 << _PLACE_BITS) - 1)) | np.arange(len(code), dtype=np.uint64)
@@ -54,7 +57,7 @@ def _pieces(text: Text, reader: WordReader) -> tuple[np.ndarray, ...]:
     start = at[first]
     end = at[np.append(first[1:] - 1, len(at) - 1)] + LENGTH if len(doc) else start
     body = mix((sums[end] - sums[start]) * inverses[start] ^ (end - start).astype(np.uint64))
-    return doc[first], start - text.offsets[doc[first]], end - start, code[anchor[first]], body
+    return doc[first], start - text.offsets[doc[first]], end - start, code[anchor[first]], body, anchor[first] - start
 
 
 def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,15 +65,28 @@ def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
         for text in slices(batch.column(1)):
-            doc, start, size, anchor, body = _pieces(text, reader)
+            doc, start, size, anchor, body, at = _pieces(text, reader)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64)), ids.take(pa.array(doc + text.first_row)),
-                 pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))],
-                names=["anchor", "body", "doc_id", "start", "size"])
+                 pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(at.astype(np.int32))],
+                names=["anchor", "body", "doc_id", "start", "size", "at"])
+
+
+def _related(group: list[tuple]) -> list[tuple]:
+    """The pieces around one anchor that can share a window with another.
+
+    A window holds the anchor and, in all, LENGTH - ANCHOR bytes on its two sides, so
+    at least half of these on one side.  Pieces alike on neither side are left out."""
+    half = (LENGTH - ANCHOR) // 2
+    before = [row[3][row[4] - half:row[4]] if row[4] >= half else None for row in group]
+    after = [row[3][row[4] + ANCHOR:][:half] for row in group]
+    times_before, times_after = Counter(before), Counter(after)
+    return [row for row, b, a in zip(group, before, after)
+            if b is not None and times_before[b] > 1 or len(a) == half and times_after[a] > 1]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of first pieces (anchor, doc_id, start, bytes; sorted by anchor) whose
+    """Spans of first pieces (anchor, doc_id, start, bytes, at; sorted by anchor) whose
     windows lie in an earlier piece."""
     held, size = [], 0
 
@@ -90,13 +106,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(doc[seen[first]], pa.int64()), pa.array(at[seen[first]], pa.int32()),
                                            pa.array(at[seen[last]] + LENGTH, pa.int32())], names=["doc_id", "start", "end"])
 
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size >= INDEX_BYTES and row[0] != held[-1][0]:
-                yield search()
-                held, size = [], 0
-            held.append(row)
-            size += len(row[3])
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, group in groupby(rows, key=itemgetter(0)):
+        group = _related(list(group))
+        held += group
+        size += sum(len(row[3]) for row in group)
+        if size >= INDEX_BYTES:
+            yield search()
+            held, size = [], 0
     if held:
         yield search()
 
@@ -109,17 +126,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     around = Window.partitionBy("anchor")
     place = F.struct("doc_id", "start")
     pieces = settle(
-        docs.mapInArrow(_find_pieces, "anchor long, body long, doc_id long, start int, size int")
+        docs.mapInArrow(_find_pieces, "anchor long, body long, doc_id long, start int, size int, at int")
         .withColumns({"earliest": F.min(place).over(around), "latest": F.max(place).over(around),
                       "low": F.min("body").over(around), "high": F.max("body").over(around)})
         .where("earliest <> latest")
-        .select("anchor", "body", "doc_id", "start", "size", (F.col("low") != F.col("high")).alias("differ")))
-    firsts = pieces.groupBy("anchor", "body").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.first("differ").alias("differ"))
+        .select("anchor", "body", "doc_id", "start", "size", "at", (F.col("low") != F.col("high")).alias("differ")))
+    firsts = pieces.groupBy("anchor", "body").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.first("at").alias("at"), F.first("differ").alias("differ"))
     again = (pieces.join(firsts.select("anchor", "body", "first"), ["anchor", "body"]).where(place > F.col("first"))
              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
-    wanted = settle(firsts.where("differ").select("anchor", "first.*", "size"))
+    wanted = settle(firsts.where("differ").select("anchor", "first.*", "size", "at"))
     # Byte positions: the text is cut as binary.
-    texts = (docs.join(wanted, "doc_id").select("anchor", "doc_id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("bytes"))
+    texts = (docs.join(wanted, "doc_id").select("anchor", "doc_id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("bytes"), "at")
              .dropDuplicates(["anchor", "doc_id", "start"]))
     partly = (texts.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_compare, "doc_id long, start int, end int"))

@@ -12,7 +12,44 @@ from __future__ import annotations
 
 import numpy as np
 
-from .repetition import suffix_array
+#: Bytes that no UTF-8 text has: after each text, and beyond the last.
+END, BEYOND = 0xFF, 0xFE
+
+
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, bool]:
+    order = np.argsort(keys)
+    sorted_keys = keys[order]
+    new = np.append(False, sorted_keys[1:] != sorted_keys[:-1])
+    rank = np.empty(len(keys), dtype=np.int64)
+    rank[order] = np.cumsum(new)
+    return rank, bool(new[1:].all())
+
+
+def sort_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each suffix, and whether a suffix shares ``length`` bytes (at least
+    8) with the one ranked before it.
+
+    Prefixes of 8, 16, 32, ... bytes are ranked in turn, until all ranks differ."""
+    padded = np.append(data, np.full(8, BEYOND, np.uint8)).astype(np.uint64)
+    keys = np.zeros(len(data), dtype=np.uint64)
+    for i in range(8):
+        keys = (keys << np.uint64(8)) | padded[i:i + len(data)]
+    (rank, done), width = _ranks(keys), 8
+    known, known_width = rank, width
+    while not done:
+        after = np.full(len(rank), len(rank), dtype=np.int64)
+        after[:-width] = rank[width:]
+        rank, done = _ranks(rank * (len(rank) + 1) + after)
+        width *= 2
+        if width <= length:
+            known, known_width = rank, width
+    order = np.empty(len(rank), dtype=np.int64)
+    order[rank] = np.arange(len(rank))
+    left, right = order[:-1], order[1:]
+    same = np.maximum(left, right) + length <= len(data)
+    for begin in {*range(0, length - known_width, known_width), length - known_width}:
+        same[same] = known[left[same] + begin] == known[right[same] + begin]
+    return rank, np.append(False, same)
 
 
 class RunIndex:
@@ -20,16 +57,12 @@ class RunIndex:
     in turn, a number that grows with the place it was first seen at."""
 
     def __init__(self, texts: list[np.ndarray], places: np.ndarray, length: int):
-        # An end mark of its own after each text keeps matches inside texts.
-        sizes = np.array([len(t) for t in texts])
-        self.ends = np.cumsum(sizes + 1) - 1
-        symbols = np.full(self.ends[-1] + 1, -1, dtype=np.int64)
-        marks = np.zeros(len(symbols), dtype=bool)
-        marks[self.ends] = True
-        symbols[~marks] = np.concatenate(texts).astype(np.int64) + len(texts)
-        symbols[self.ends] = np.arange(len(texts))
-        order, shared = suffix_array(symbols)
-        before = np.where(marks[order - 1], 0, symbols[order - 1] - len(texts) + 1)
+        data = np.concatenate([np.append(t, np.uint8(END)) for t in texts])
+        marks = np.cumsum([len(t) + 1 for t in texts]) - 1
+        rank, joined = sort_suffixes(data, length)
+        self.end_rows = rank[marks]
+        before = np.empty(len(data), dtype=np.uint8)
+        before[rank] = np.append(data[-1:], data[:-1])
         last = np.flatnonzero(np.append(before[1:] != before[:-1], True))
         self.start = np.concatenate([[0], last[:-1] + 1])
         head = before[last]
@@ -40,15 +73,14 @@ class RunIndex:
         self.target = np.empty(len(last), dtype=np.int64)
         self.target[by_head] = ahead
         # Intervals of rows that share ``length`` bytes, with the earliest place of each.
-        joined = shared >= length
         inside = joined | np.append(joined[1:], False)
         rows = np.flatnonzero(inside)
         first = np.flatnonzero(~joined[rows])
         self.low = rows[first]
         self.high = np.append(rows[first[1:] - 1], rows[-1:]) if len(rows) else rows
-        spots = np.full(len(symbols), np.iinfo(np.int64).max)
-        spots[~marks] = places
-        self.earliest = np.minimum.reduceat(spots[order[rows]], first) if len(rows) else rows
+        spots = np.full(len(data), np.iinfo(np.int64).max)
+        spots[np.delete(rank, marks)] = places
+        self.earliest = np.minimum.reduceat(spots[rows], first) if len(rows) else rows
 
     def step(self, row: np.ndarray) -> np.ndarray:
         """The rows of the suffixes that begin one byte earlier."""
@@ -63,7 +95,7 @@ class RunIndex:
         offsets = np.cumsum(sizes) - sizes
         found = np.full(int(sizes.sum()), -1, dtype=np.int64)
         longest_first = np.argsort(-sizes, kind="stable")
-        row = np.arange(len(texts))[longest_first]  # the rows of the end marks
+        row = self.end_rows[longest_first]
         left = sizes[longest_first].copy()
         matched = 0
         while len(row):
