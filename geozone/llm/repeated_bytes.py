@@ -143,36 +143,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return again.unionByName(partly)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``docs`` (doc_id, text) with ``kept`` (the remaining bytes), n_bytes,
     n_removed and n_spans (maximal removed runs).
 
     A null text counts as empty.  A row without a doc_id keeps all its text and
     makes nobody else lose any.  Rows that repeat a doc_id are taken for one
-    document: equal bytes at equal positions are one occurrence.  Other columns are
-    not read."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    document: equal bytes at equal positions are one occurrence.  The columns in
+    ``carry`` are passed on; others are not read."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carry)
     spans = repeated_spans(docs).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
-                text = text or b""
-                change = np.zeros(len(text) + 1, dtype=np.int32)
-                np.add.at(change, np.minimum(starts or [], len(text)).astype(np.int64), 1)
-                np.add.at(change, np.minimum(ends or [], len(text)).astype(np.int64), -1)
-                gone = np.cumsum(change[:-1]) > 0
-                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((doc, np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), int(gone.sum()), runs))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), *[pa.int64()] * 3))] if rows
-                else [pa.array([], t) for t in (pa.int64(), pa.binary(), *[pa.int64()] * 3)],
-                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return (docs.join(spans, "doc_id", "left").select("doc_id", F.col("text").cast("binary"), "starts", "ends")
-            .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+            kept, counts = [], np.zeros((3, batch.num_rows), dtype=np.int64)
+            for row, (text, starts, ends) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:4]))):
+                text = np.frombuffer(text or b"", np.uint8)
+                change = np.zeros(len(text) + 2, dtype=np.int32)
+                np.add.at(change, np.minimum(np.array(starts or [], np.int64), len(text)) + 1, 1)
+                np.add.at(change, np.minimum(np.array(ends or [], np.int64), len(text)) + 1, -1)
+                gone = np.cumsum(change[:-1]) > 0  # from before the first byte
+                kept.append(text[~gone[1:]].tobytes())
+                counts[:, row] = len(text), gone.sum(), (gone[1:] & ~gone[:-1]).sum()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *map(pa.array, counts), *batch.columns[4:]], names=names)
+
+    names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *carry]
+    schema = ", ".join(["doc_id long, kept binary, n_bytes long, n_removed long, n_spans long",
+                        *(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in carry)])
+    return docs.join(spans, "doc_id", "left").select("doc_id", F.col("text").cast("binary"), "starts", "ends", *carry).mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

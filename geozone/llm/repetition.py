@@ -95,34 +95,35 @@ def _measure(text: Text, reader: WordReader, min_words: int) -> list[np.ndarray]
             *repeats(words.doc[chosen], words.code[chosen], texts, min_words)]
 
 
-def repetition_profile(docs: DataFrame, min_words: int = 8) -> DataFrame:
+def repetition_profile(docs: DataFrame, min_words: int = 8, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): counts of words, their characters,
     symbols and repeated lines, the words inside repeats of ``min_words`` or more
     words, the longest repeat and the number of maximal repeats.
 
     A null text counts as empty, and an empty text has zeros throughout.  A null
-    doc_id is kept.  Repeated rows are measured one by one; other columns are
-    not read.  A text is held in one task: about 100 bytes a byte of text."""
+    doc_id is kept.  Repeated rows are measured one by one.  The columns in ``carry``
+    are passed on; others are not read.  A text is held in one task: about 100 bytes a byte of text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
         for batch in batches:
-            ids = batch.column(0)
             for text in slices(batch.column(1)):
                 columns = _measure(text, reader, min_words)
-                rows = ids.slice(text.first_row, len(text.offsets) - 1)
-                yield pa.RecordBatch.from_arrays([rows, *(pa.array(c, pa.int64()) for c in columns)],
-                                                 names=[x.split()[0] for x in SCHEMA.split(", ")])
+                rows = batch.slice(text.first_row, len(text.offsets) - 1)
+                yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(c, pa.int64()) for c in columns), *rows.columns[2:]], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, SCHEMA)
+    names = [*(x.split()[0] for x in SCHEMA.split(", ")), *carry]
+    taken = docs.select(F.col("doc_id").cast("long"), F.col("text").alias("_text"), *carry)
+    schema = ", ".join([SCHEMA, *(f"`{name}` {taken.schema[name].dataType.simpleString()}" for name in carry)])
+    return taken.mapInArrow(measure, schema)
 
 
-def judge_repetition(docs: DataFrame, max_covered: float = 0.3, max_repeat: int = 40) -> DataFrame:
+def judge_repetition(docs: DataFrame, max_covered: float = 0.3, max_repeat: int = 40, carry: tuple[str, ...] = ()) -> DataFrame:
     """The profile with two verdicts.  ``base_failed``: under 20 words, or over 30 %
     of the words repeat.  ``kept``: not that, at most ``max_covered`` of the words
     lie in repeats, and no repeat is longer than ``max_repeat`` words."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return repetition_profile(docs).withColumn("base_failed", failed).withColumn(
+    return repetition_profile(docs, carry=carry).withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_repeat_words") <= max_covered * F.col("n_words"))
         & (F.col("longest_repeat") <= max_repeat))
 
