@@ -134,8 +134,9 @@ def may_link(n_a: Column, n_b: Column, met: Column, percent: int) -> Column:
     """Whether sets of these sizes can be similar enough if their prefixes have
     ``met`` shingles in common: beyond the prefixes they share at most the rest of
     one of them."""
-    beyond = F.ceil(F.greatest(n_a, n_b) * percent / 100) - 1
-    return (100 + percent) * (met + beyond) >= percent * (n_a + n_b)
+    larger = F.greatest(n_a, n_b)
+    beyond = F.ceil(larger * percent / 100) - 1
+    return (100 * F.least(n_a, n_b) >= percent * larger) & ((100 + percent) * (met + beyond) >= percent * (n_a + n_b))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
