@@ -124,7 +124,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
                     passed[row] |= 100 * both >= percent * (len(other) + len(codes) - both)
             yield pa.RecordBatch.from_arrays([pa.array(hub[passed]), pa.array(doc[passed])], names=["a", "b"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+    # The wanted rows grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id")
     return (texts.select("a", "part", "role", "doc_id", "text")
             .repartition("a", "part").sortWithinPartitions("a", "part", "role")
             .mapInArrow(compare, "a long, b long"))
