@@ -18,7 +18,8 @@ self-contained from the small text builders below.
 ``st_edges(geometry)``                 every ring edge, grouped per polygon
 ``st_contains_edges(edges, x, y)``     strictly inside some polygon of ``edges``
 ``grid_cell(x, y, res)``               hexagonal cell id, the grid of the DataFrame jobs
-``grid_tessellate(edges, res)``        array of chips ``{cell, is_core, edges}``
+``grid_rows(edges, res)``              grid rows that edges meet: ``{r, band}``, band the row's edges
+``grid_row_chips(r, band, res)``       chips of one grid row: ``{cell, is_core, edges}``
 =====================================  =============================================
 """
 
@@ -159,26 +160,30 @@ def _edges_body() -> str:
             "(a, b) -> named_struct('g', cast(i AS BIGINT), 'x1', a.x, 'y1', a.y, 'x2', b.x, 'y2', b.y))))))")
 
 
-def _tessellate_body() -> str:
+def _rows_body() -> str:
     s, h = edge_len("res"), f"(1.5D * {edge_len('res')})"
-    w = f"({s} * {SQRT3} / 2)"
     r_lo = f"cast(floor((array_min(transform(edges, e -> least(e.y1, e.y2))) - {s}) / {h}) AS BIGINT) - 1"
     r_hi = f"cast(ceil((array_max(transform(edges, e -> greatest(e.y1, e.y2))) + {s}) / {h}) AS BIGINT) + 1"
     band = (f"filter(edges, e -> greatest(e.y1, e.y2) >= {h} * rr - {s} - {EPS} "
             f"AND least(e.y1, e.y2) <= {h} * rr + {s} + {EPS})")
-    rows = (f"filter(transform(sequence({r_lo}, {r_hi}), rr -> named_struct('r', rr, 'band', {band})), "
+    return (f"filter(transform(sequence({r_lo}, {r_hi}), rr -> named_struct('r', rr, 'band', {band})), "
             f"row -> size(row.band) > 0)")
+
+
+def _row_chips_body() -> str:
+    s, h = edge_len("res"), f"(1.5D * {edge_len('res')})"
+    w = f"({s} * {SQRT3} / 2)"
     step = f"({s} * {SQRT3})"
-    q_lo = f"cast(floor((array_min(transform(row.band, e -> least(e.x1, e.x2))) - {w}) / {step} - row.r / 2D) AS BIGINT) - 1"
-    q_hi = f"cast(ceil((array_max(transform(row.band, e -> greatest(e.x1, e.x2))) + {w}) / {step} - row.r / 2D) AS BIGINT) + 1"
-    cx, cy = f"({step} * (qq + row.r / 2D))", f"({h} * row.r)"
+    q_lo = f"cast(floor((array_min(transform(band, e -> least(e.x1, e.x2))) - {w}) / {step} - r / 2D) AS BIGINT) - 1"
+    q_hi = f"cast(ceil((array_max(transform(band, e -> greatest(e.x1, e.x2))) + {w}) / {step} - r / 2D) AS BIGINT) + 1"
+    cx, cy = f"({step} * (qq + r / 2D))", f"({h} * r)"
     cells = (f"transform(sequence({q_lo}, {q_hi}), qq -> named_struct('q', qq, 'cx', {cx}, 'cy', {cy}, "
-             f"'touch', {touches('row.band', cx, cy, s)}))")
-    keep = f"filter({cells}, c -> c.touch OR {contains('row.band', 'c.cx', 'c.cy')})"
-    chip = (f"named_struct('cell', {pack('c.q', 'row.r', 'res')}, 'is_core', NOT c.touch, 'edges', "
-            f"CASE WHEN c.touch THEN filter(row.band, e -> greatest(e.x1, e.x2) >= c.cx - {w} - {EPS}) "
-            f"ELSE filter(row.band, e -> false) END)")
-    return f"flatten(transform({rows}, row -> transform({keep}, c -> {chip})))"
+             f"'touch', {touches('band', cx, cy, s)}))")
+    keep = f"filter({cells}, c -> c.touch OR {contains('band', 'c.cx', 'c.cy')})"
+    chip = (f"named_struct('cell', {pack('c.q', 'r', 'res')}, 'is_core', NOT c.touch, 'edges', "
+            f"CASE WHEN c.touch THEN filter(band, e -> greatest(e.x1, e.x2) >= c.cx - {w} - {EPS}) "
+            f"ELSE filter(band, e -> false) END)")
+    return f"transform({keep}, c -> {chip})"
 
 
 # name -> (parameters, return type, body)
@@ -201,7 +206,8 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
     "grid_cell": ("x DOUBLE, y DOUBLE, res INT", "BIGINT",
                   f"CASE WHEN {finite('x')} AND {finite('y')} AND x >= -180 AND x <= 180 AND y >= -90 AND y <= 90 "
                   f"THEN {cell_of('x', 'y', 'res')} END"),
-    "grid_tessellate": (f"edges ARRAY<{EDGE}>, res INT", f"array<{CHIP}>", _tessellate_body()),
+    "grid_rows": (f"edges ARRAY<{EDGE}>, res INT", f"array<struct<r: bigint, band: array<{EDGE}>>>", _rows_body()),
+    "grid_row_chips": (f"r BIGINT, band ARRAY<{EDGE}>, res INT", f"array<{CHIP}>", _row_chips_body()),
 }
 
 

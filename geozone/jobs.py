@@ -35,33 +35,17 @@ DEFAULT_RES = 9
 # --------------------------------------------------------------------------
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/taxi_trips.parquet"))
+    return spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
 
 
 def legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/taxi_trips_legacy.parquet"))
+    return spark.read.parquet(f"{data_dir}/taxi_trips_legacy.parquet")
 
 
 def zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/zone_files.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
-
-    A large input already arrives in many file splits and is left alone; a
-    small file read as a handful of splits is spread round-robin over the
-    cores.  Round-robin names no column, so Catalyst still prunes the scan to
-    the columns a job uses, and Spark sorts each partition first so a
-    retried task sees the same rows.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ZN.zone_features(zone_files(spark, data_dir))
 
@@ -447,7 +431,7 @@ def incremental_gold_by_file(spark, data_dir, files_per_run: int = 4):
     while job.run(t, files_per_run) > 0:
         pass
     job.run(t, files_per_run)
-    return spark.table(job.table)
+    return spark.table(job.table).select("trip_id", "source_file", "pickup_zone", "dropoff_zone")
 
 
 def gold_upsert_corrections(spark, data_dir):

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geozone.functions.clock import hour_start, seconds_between
 from geozone.plans.zoning import end_labels, explode_labels
 
 
@@ -34,7 +35,7 @@ def borough_od_matrix(labelled: DataFrame) -> DataFrame:
 
 
 def duration_minutes() -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 60e6
+    return seconds_between("pickup_datetime", "dropoff_datetime").cast("double") / 60
 
 
 def od_duration_median(labelled: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def dropoffs_per_zone(labelled: DataFrame, zone_labels: DataFrame) -> DataFrame:
 
 def hourly_pickups_per_zone(labelled: DataFrame) -> DataFrame:
     p = explode_labels(labelled, "pickup", "zone", "zone")
-    return (p.groupBy("zone", F.date_trunc("hour", F.col("pickup_datetime")).cast("timestamp_ntz").alias("hour"))
+    return (p.groupBy("zone", hour_start("pickup_datetime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("pickups")))
 
 
@@ -145,7 +146,7 @@ def zone_fare_stats(labelled: DataFrame) -> DataFrame:
 
 
 def zone_speed_by_hour(labelled: DataFrame) -> DataFrame:
-    hours = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 3.6e9
+    hours = seconds_between("pickup_datetime", "dropoff_datetime").cast("double") / 3600
     ok = labelled.where(F.col("trip_distance").isNotNull() & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
     p = explode_labels(ok, "pickup", "zone", "zone").withColumn("speed", F.col("trip_distance") / hours)
     return (p.groupBy("zone", F.hour("pickup_datetime").cast("int").alias("hour_of_day"))

@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geozone.functions.clock import epoch_seconds, from_epoch_seconds
 from geozone.operators.spatial_join import ZoneIndex
 from geozone.plans.zoning import end_labels, explode_features
 
@@ -59,15 +61,15 @@ class WindowedZoneCounts:
         self.emitted = f"{state_dir.rstrip('/')}/emitted"
 
     def _window_start(self) -> F.Column:
-        secs = F.unix_seconds(F.col("pickup_datetime").cast("timestamp"))
+        secs = epoch_seconds("pickup_datetime")
         start = secs - F.pmod(secs, F.lit(self.window_seconds))
-        return F.timestamp_seconds(start).cast("timestamp_ntz")
+        return from_epoch_seconds(start)
 
     def counted_rows(self, trips: DataFrame) -> DataFrame:
         """Rows that count: one per (record, distinct label), on time."""
         located = self.index.locate(trips, "pickup_longitude", "pickup_latitude", "pickup_matches")
         ws = self._window_start()
-        bound = F.timestamp_add("SECOND", F.lit(self.window_seconds + self.lateness_seconds), ws)
+        bound = ws + F.make_dt_interval(secs=F.lit(self.window_seconds + self.lateness_seconds))
         return (located.withColumn("window_start", ws).withColumn("__bound", bound)
                 .where(F.col("ingested_at") <= F.col("__bound"))
                 .withColumn("zone", F.explode(end_labels("pickup")))
@@ -76,8 +78,10 @@ class WindowedZoneCounts:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except Exception:  # nothing written yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing written yet
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.counted_rows(batch)
