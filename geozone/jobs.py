@@ -55,9 +55,10 @@ def zone_index(spark: SparkSession, data_dir: str, res: int = DEFAULT_RES) -> Zo
     return ZoneIndex.build(ZN.usable_zones(zone_files(spark, data_dir)), res, ZN.PAYLOAD)
 
 
-def labelled_trips(spark: SparkSession, data_dir: str, res: int = DEFAULT_RES) -> DataFrame:
-    """Trips with ``pickup_matches`` and ``dropoff_matches``."""
-    return ZN.label_ends(trips(spark, data_dir), zone_index(spark, data_dir, res))
+def labelled_trips(spark: SparkSession, data_dir: str, res: int = DEFAULT_RES, end: str | None = None) -> DataFrame:
+    """Trips with ``pickup_matches`` and ``dropoff_matches``, or only those of one end."""
+    ends = [e for e in ZN.CURRENT_ENDS if end in (None, e[0])]
+    return ZN.label_ends(trips(spark, data_dir), zone_index(spark, data_dir, res), ends)
 
 
 def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,43 +306,43 @@ def od_matrix_all_feeds(spark, data_dir):
 
 
 def pickups_per_zone(spark, data_dir):
-    return R.pickups_per_zone(labelled_trips(spark, data_dir), zone_labels(spark, data_dir))
+    return R.pickups_per_zone(labelled_trips(spark, data_dir, end="pickup"), zone_labels(spark, data_dir))
 
 
 def dropoffs_per_zone(spark, data_dir):
-    return R.dropoffs_per_zone(labelled_trips(spark, data_dir), zone_labels(spark, data_dir))
+    return R.dropoffs_per_zone(labelled_trips(spark, data_dir, end="dropoff"), zone_labels(spark, data_dir))
 
 
 def hourly_pickups_per_zone(spark, data_dir):
-    return R.hourly_pickups_per_zone(labelled_trips(spark, data_dir))
+    return R.hourly_pickups_per_zone(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def daily_pickups_per_zone(spark, data_dir):
-    return R.daily_pickups_per_zone(labelled_trips(spark, data_dir))
+    return R.daily_pickups_per_zone(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def daily_top_pickup_zones(spark, data_dir):
-    return R.daily_top_pickup_zones(labelled_trips(spark, data_dir))
+    return R.daily_top_pickup_zones(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def weekday_hour_profile(spark, data_dir):
-    return R.weekday_hour_profile(labelled_trips(spark, data_dir))
+    return R.weekday_hour_profile(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def zone_fare_stats(spark, data_dir):
-    return R.zone_fare_stats(labelled_trips(spark, data_dir))
+    return R.zone_fare_stats(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def zone_speed_by_hour(spark, data_dir):
-    return R.zone_speed_by_hour(labelled_trips(spark, data_dir))
+    return R.zone_speed_by_hour(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def approx_distinct_medallions_per_zone(spark, data_dir):
-    return R.approx_distinct_medallions_per_zone(labelled_trips(spark, data_dir))
+    return R.approx_distinct_medallions_per_zone(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def approx_distance_quantiles_per_zone(spark, data_dir):
-    return R.approx_distance_quantiles_per_zone(labelled_trips(spark, data_dir))
+    return R.approx_distance_quantiles_per_zone(labelled_trips(spark, data_dir, end="pickup"))
 
 
 def zone_match_rate_by_file(spark, data_dir):

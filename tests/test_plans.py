@@ -21,3 +21,9 @@ def test_report_scan_is_pruned(spark, sf001):
     assert scans
     for line in scans:
         assert "fare_amount" not in line and "medallion" not in line
+
+
+def test_one_ended_reports_join_trips_once(spark, sf001):
+    for report in (jobs.pickups_per_zone, jobs.zone_fare_stats, jobs.dropoffs_per_zone):
+        plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("_matches AS") + plan.count(" AS pickup_matches") + plan.count(" AS dropoff_matches") <= 1
