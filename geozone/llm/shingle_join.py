@@ -15,6 +15,7 @@ so that no link between components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from .words import WordReader, as_long, mix, shingle_sets, slices
 #: A shingle is common when about this share of the documents has it.
 COMMON = 0.0002
 MEMBERS_A_PART = 2000
+MARKS = 512
 
 
 def _sets(batch: pa.RecordBatch, reader: WordReader, size: int, text_column: int = 1):
@@ -65,7 +67,8 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, set_a and set_b (128 bits that name
     the set), group_id (names prefix and size) and the prefix.  Of a batch's rows with
-    one group_id only the first has the prefix."""
+    one group_id only the first has the prefix.  marks has MARKS bits, each telling
+    whether an odd number of shingles falls to it."""
     by_code = np.argsort(common)
     ordered = common[by_code]
 
@@ -75,9 +78,11 @@ def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) ->
             n = np.zeros(batch.num_rows, dtype=np.int64)
             names = np.zeros((3, batch.num_rows), dtype=np.uint64)
             firsts, seen = [None] * batch.num_rows, set()
+            marks = np.zeros((batch.num_rows, MARKS), dtype=np.uint8)
             for row, codes in _sets(batch, reader, size):
                 n[row] = len(codes)
                 names[0, row], names[1, row] = codes.sum(), mix(codes ^ np.uint64(0x5BF03635)).sum()
+                marks[row] = np.bincount((codes & np.uint64(MARKS - 1)).astype(np.int64), minlength=MARKS) & 1
                 place = np.searchsorted(ordered, codes)
                 place[place == len(ordered)] = 0
                 rank = np.where(ordered[place] == codes, by_code[place] + 1, 0) if len(ordered) else np.zeros(len(codes), np.int64)
@@ -88,11 +93,12 @@ def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) ->
                     firsts[row] = as_long(first)
                     seen.add(names[2, row])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), *(pa.array(as_long(x)) for x in names), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "group_id", "prefix"])
+                [batch.column(0), pa.array(n), *(pa.array(as_long(x)) for x in names), pa.array(firsts, pa.list_(pa.int64())),
+                 pa.array(list(np.packbits(marks, axis=1).view(np.int64)), pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "group_id", "prefix", "marks"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, n_shingles long, set_a long, set_b long, group_id long, prefix array<long>")
+        cut, "doc_id long, n_shingles long, set_a long, set_b long, group_id long, prefix array<long>, marks array<long>")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -140,6 +146,13 @@ def may_link(n_a: Column, n_b: Column, met: Column, percent: int) -> Column:
     return (100 * F.least(n_a, n_b) >= percent * larger) & ((100 + percent) * (met + beyond) >= percent * (n_a + n_b))
 
 
+def can_be_near(marks_a: str, marks_b: str, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough by their marks: each mark in which they
+    differ stands for at least one shingle that only one of them has."""
+    differ = reduce(Column.__add__, (F.bit_count(F.get(marks_a, F.lit(i)).bitwiseXOR(F.get(marks_b, F.lit(i)))) for i in range(MARKS // 64)))
+    return (100 + percent) * differ <= (100 - percent) * (n_a + n_b)
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -156,7 +169,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     # Documents with one and the same set are linked without a comparison.
     name = ["set_a", "set_b", "n_shingles"]
     sets = usable.groupBy(*name, "group_id").agg(F.min("doc_id").alias("rep"))
-    members = settle(usable.select(*name, "doc_id").join(sets, name).select("doc_id", "rep", "group_id", "n_shingles"))
+    members = settle(usable.select(*name, "doc_id", "marks").join(sets, name).select("doc_id", "rep", "group_id", "n_shingles", "marks"))
     sets = members.where("doc_id = rep").select("rep", "group_id", "n_shingles").distinct()
 
     # Who meets at a prefix shingle: a hub, the smallest doc_id, and all others.
@@ -178,16 +191,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     # Then whoever met without being in one component yet, if the sizes allow a link.
     found = settle(components(links))
     placed = members.join(found, members.doc_id == found.id, "left").select(
-        "doc_id", "rep", "group_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        "doc_id", "rep", "group_id", "n_shingles", "marks", F.coalesce("component", "doc_id").alias("component"))
     crowds = met.select("shingle", "doc_id").unionByName(sets.select(F.col("group_id").alias("shingle"), F.col("rep").alias("doc_id")))
     mixed = settle(crowds.join(placed.select("doc_id", "group_id", "component"), "doc_id")
                    .withColumns({"low": F.min("component").over(shared), "high": F.max("component").over(shared)})
                    .where("low <> high").select("shingle", "group_id").distinct()
                    .join(placed.where("doc_id = rep").drop("doc_id"), "group_id"))
-    left, right = (mixed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("rep", "group_id", "n_shingles", "component"))) for side in "ab")
+    left, right = (mixed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("rep", "group_id", "n_shingles", "marks", "component"))) for side in "ab")
     one_group = F.max(F.col("group_id_a") == F.col("group_id_b"))
     rest = (left.join(right, "shingle").where("component_a <> component_b and rep_a < rep_b")
             .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+            .where(can_be_near("marks_a", "marks_b", F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
             .groupBy(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
             .agg(F.first("n_shingles_a").alias("n_a"), F.first("n_shingles_b").alias("n_b"), F.count("*").alias("met"), one_group.alias("one_group"))
             .where(F.col("one_group") | may_link(F.col("n_a"), F.col("n_b"), F.col("met"), percent)).select("a", "b"))
