@@ -16,6 +16,8 @@ self-contained from the small text builders below.
 ``st_x(wkt)``, ``st_y(wkt)``           coordinates of a WKT point
 ``st_makeline(p1, p2)``                two-point WKT LINESTRING of two WKT points
 ``st_edges(geometry)``                 every ring edge, grouped per polygon
+``st_area(geometry)``                  planar area, holes taken off; 0 for points
+``st_length(geometry)``                planar length of all rings; 0 for points
 ``st_contains_edges(edges, x, y)``     strictly inside some polygon of ``edges``
 ``grid_cell(x, y, res)``               hexagonal cell id, the grid of the DataFrame jobs
 ``grid_rows(edges, res)``              grid rows that edges meet: ``{r, band}``, band the row's edges
@@ -160,6 +162,22 @@ def _edges_body() -> str:
             "(a, b) -> named_struct('g', cast(i AS BIGINT), 'x1', a.x, 'y1', a.y, 'x2', b.x, 'y2', b.y))))))")
 
 
+def _along(r: str, term: str) -> str:
+    """Sum of a term over the edges (a, b) of ring ``r``."""
+    n = f"greatest(size({r}) - 1, 0)"
+    return f"aggregate(zip_with(slice({r}, 1, {n}), slice({r}, 2, {n}), (a, b) -> {term}), 0D, (total, v) -> total + v)"
+
+
+def _area_body() -> str:
+    twice = _along("r", "(a.x - r[0].x) * (b.y - r[0].y) - (b.x - r[0].x) * (a.y - r[0].y)")
+    part = f"aggregate(transform(p, (r, i) -> if(i = 0, 0.5D, -0.5D) * abs({twice})), 0D, (whole, ring) -> whole + ring)"
+    return f"aggregate(transform(g.parts, p -> {part}), 0D, (sum, part) -> sum + part)"
+
+
+def _length_body() -> str:
+    return f"aggregate(transform(flatten(g.parts), r -> {_along('r', 'hypot(b.x - a.x, b.y - a.y)')}), 0D, (sum, ring) -> sum + ring)"
+
+
 def _rows_body() -> str:
     s, h = edge_len("res"), f"(1.5D * {edge_len('res')})"
     r_lo = f"cast(floor((array_min(transform(edges, e -> least(e.y1, e.y2))) - {s}) / {h}) AS BIGINT) - 1"
@@ -202,6 +220,8 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
     "st_astext": (f"g {GEOMETRY}", "STRING", _astext_body()),
     "st_geomfromwkt": ("wkt STRING", GEOMETRY, _fromwkt_body()),
     "st_edges": (f"g {GEOMETRY}", f"array<{EDGE}>", _edges_body()),
+    "st_area": (f"g {GEOMETRY}", "DOUBLE", _area_body()),
+    "st_length": (f"g {GEOMETRY}", "DOUBLE", _length_body()),
     "st_contains_edges": (f"edges ARRAY<{EDGE}>, px DOUBLE, py DOUBLE", "BOOLEAN", contains("edges", "px", "py")),
     "grid_cell": ("x DOUBLE, y DOUBLE, res INT", "BIGINT",
                   f"CASE WHEN {finite('x')} AND {finite('y')} AND x >= -180 AND x <= 180 AND y >= -90 AND y <= 90 "

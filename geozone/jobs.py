@@ -18,13 +18,16 @@ from geozone.functions import grid
 from geozone.operators import chips as CH
 from geozone.operators import tessellate as T
 from geozone.operators import tuning
+from geozone.operators.borders import nearest_zone, shared_borders
 from geozone.operators.spatial_join import ZoneIndex, refine, unindexed_join
 from geozone.plans import incremental as INC
+from geozone.plans import planning as P
 from geozone.plans import reports as R
 from geozone.plans import trip_quality as Q
 from geozone.plans import trip_tables as TT
 from geozone.plans import zone_tables as ZT
 from geozone.plans import zoning as ZN
+from geozone.plans.sql_density import zone_density
 from geozone.sources import catalog as C
 
 DEFAULT_RES = 9
@@ -280,6 +283,10 @@ def borough_od_matrix(spark, data_dir):
     return R.borough_od_matrix(labelled_trips(spark, data_dir))
 
 
+def od_matrix_by_borough_month(spark, data_dir):
+    return R.od_matrix_by_borough_month(labelled_trips(spark, data_dir))
+
+
 def od_duration_median(spark, data_dir):
     return R.od_duration_median(labelled_trips(spark, data_dir))
 
@@ -349,6 +356,46 @@ def zone_match_rate_by_file(spark, data_dir):
     return R.zone_match_rate_by_file(labelled_trips(spark, data_dir))
 
 
+# --------------------------------------------------------------------------
+# planning
+# --------------------------------------------------------------------------
+
+def daily_disruption_report(spark, data_dir):
+    boroughs = ZN.usable_zones(zone_files(spark, data_dir)).where("borough is not null").select("borough").distinct()
+    return P.daily_disruption_report(labelled_trips(spark, data_dir, end="pickup"), boroughs)
+
+
+def empty_cab_flows(spark, data_dir):
+    return P.empty_cab_flows(trips(spark, data_dir), zone_index(spark, data_dir))
+
+
+def zone_adjacency(spark, data_dir):
+    return shared_borders(ZN.usable_zones(zone_files(spark, data_dir)))
+
+
+def smoothed_zone_demand(spark, data_dir):
+    return P.smoothed_zone_demand(labelled_trips(spark, data_dir, end="pickup"), zone_labels(spark, data_dir), zone_adjacency(spark, data_dir))
+
+
+def trips_by_zone_revision(spark, data_dir):
+    files = zone_files(spark, data_dir)
+    return P.trips_by_zone_revision(trips(spark, data_dir), P.zone_versions(ZN.usable_zones(files), files))
+
+
+def nearest_zone_join(spark, data_dir, max_distance: float = 0.01):
+    """Pickups in no zone, with the nearest zone within ``max_distance`` degrees."""
+    named = ZN.usable_zones(zone_files(spark, data_dir)).where("zone is not null")
+    x, y = "pickup_longitude", "pickup_latitude"
+    located = ZoneIndex.build(named, DEFAULT_RES).locate(trips(spark, data_dir).select("trip_id", x, y), x, y, "matches")
+    outside = located.where(F.size("matches") == 0).drop("matches")
+    return nearest_zone(outside, x, y, named, max_distance).select("trip_id", "zone", "distance")
+
+
+def zone_density_sql(spark, data_dir):
+    db, loc = scratch_database(spark, "zone_density")
+    return zone_density(spark, f"{data_dir}/taxi_trips.parquet", f"{data_dir}/zone_files.parquet", db, loc)
+
+
 # --------------------------------------------------------------------------
 # data quality
 # --------------------------------------------------------------------------

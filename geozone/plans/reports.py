@@ -34,6 +34,13 @@ def borough_od_matrix(labelled: DataFrame) -> DataFrame:
             .select(F.col("pickup_label").alias("pickup_borough"), F.col("dropoff_label").alias("dropoff_borough"), "trips"))
 
 
+def od_matrix_by_borough_month(labelled: DataFrame) -> DataFrame:
+    """Trips between boroughs per calendar month of pickup."""
+    return (_od(labelled, "borough").groupBy(F.trunc(F.to_date("pickup_datetime"), "month").alias("month"),
+                                             F.col("pickup_label").alias("pickup_borough"), F.col("dropoff_label").alias("dropoff_borough"))
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
 def duration_minutes() -> F.Column:
     return seconds_between("pickup_datetime", "dropoff_datetime").cast("double") / 60
 
