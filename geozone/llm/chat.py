@@ -25,8 +25,7 @@ Template = Callable[[list[Turn]], str]
 LEARN_FROM = "assistant"
 SCHEMA = ("conv_id long, formatted string, turn_ends array<long>, loss_spans array<struct<start:long,end:long>>, "
           "rewrites_history boolean, turns_read array<struct<role:string,text:string>>")
-_CONTROL = re.compile(r"[\\#]|(?<=<)/(?=turn>)")
-_ROLE_CONTROL = re.compile(r"[\\#:]|(?<=<)/(?=turn>)")
+_COLON = r"\:"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"### ((?:[^\\:]|\\.)*): (.*)</turn>\n", re.DOTALL)
 
@@ -34,11 +33,11 @@ _TURN = re.compile(r"### ((?:[^\\:]|\\.)*): (.*)</turn>\n", re.DOTALL)
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: ``### role: text</turn>`` on a line of its own.  A
     backslash keeps ``#``, ``</turn>`` and backslashes of a text from being read as marks."""
-    return "".join(f"### {_ROLE_CONTROL.sub(_backslash, role)}: {_CONTROL.sub(_backslash, text)}</turn>\n" for role, text in turns)
+    return "".join([f"### {_escaped(role).replace(':', _COLON)}: {_escaped(text)}</turn>\n" for role, text in turns])
 
 
-def _backslash(found: re.Match) -> str:
-    return "\\" + found[0]
+def _escaped(text: str) -> str:
+    return text.replace("\\", r"\\").replace("#", r"\#").replace("</turn>", r"<\/turn>")
 
 
 def plain(text: str) -> str:
@@ -63,7 +62,9 @@ def locate(template: Template, turns: list[Turn]) -> tuple[str, list[int], list[
         ends.append(len(output))
         if role == LEARN_FROM:
             a, b = (template([*turns[:n - 1], (role, letter)]) for letter in "ab")
-            start = len(os.path.commonprefix([a, b]))
+            if not (a.startswith(before) and b.startswith(before)):
+                return template(turns), [], [], True
+            start = len(before) + len(os.path.commonprefix([a[len(before):], b[len(before):]]))
             learn.append((start, len(output) - (len(a) - start - 1)))
     return output, ends, learn, False
 
