@@ -67,7 +67,7 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, set_a and set_b (128 bits that name
     the set), group_id (names prefix and size) and the prefix.  Of a batch's rows with
-    one group_id only the first has the prefix.  marks has MARKS bits, each telling
+    one group_id only the first that has a doc_id has the prefix.  marks has MARKS bits, each telling
     whether an odd number of shingles falls to it."""
     by_code = np.argsort(common)
     ordered = common[by_code]
@@ -79,6 +79,7 @@ def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) ->
             names = np.zeros((3, batch.num_rows), dtype=np.uint64)
             firsts, seen = [None] * batch.num_rows, set()
             marks = np.zeros((batch.num_rows, MARKS), dtype=np.uint8)
+            named = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
             for row, codes in _sets(batch, reader, size):
                 n[row] = len(codes)
                 names[0, row], names[1, row] = codes.sum(), mix(codes ^ np.uint64(0x5BF03635)).sum()
@@ -89,7 +90,7 @@ def prefixes(docs: DataFrame, size: int, similar: float, common: np.ndarray) ->
                 length = len(codes) - int(np.ceil(similar * len(codes) - 1e-9)) + 1
                 first = codes[np.argsort(rank, kind="stable")[:length]]
                 names[2, row] = mix(first * np.arange(1, 2 * length, 2, dtype=np.uint64)).sum() + np.uint64(len(codes))
-                if names[2, row] not in seen:  # one of a group speaks for it
+                if named[row] and names[2, row] not in seen:  # one of a group speaks for it
                     firsts[row] = as_long(first)
                     seen.add(names[2, row])
             yield pa.RecordBatch.from_arrays(
@@ -172,11 +173,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     members = settle(usable.select(*name, "doc_id", "marks").join(sets, name).select("doc_id", "rep", "group_id", "n_shingles", "marks"))
     sets = members.where("doc_id = rep").select("rep", "group_id", "n_shingles").distinct()
 
-    # Who meets at a prefix shingle: a hub, the smallest doc_id, and all others.
+    # Which groups meet at a prefix shingle: that of a hub, the smallest doc_id, and all others.
     shared = Window.partitionBy("shingle")
-    met = settle(usable.select("doc_id", F.explode("prefix").alias("shingle"))
-                 .withColumns({"hub": F.min("doc_id").over(shared), "last": F.max("doc_id").over(shared)})
-                 .where("hub <> last").drop("last"))
+    met = settle(usable.select("doc_id", "group_id", F.explode("prefix").alias("shingle"))
+                 .withColumns({"hub": F.min("doc_id").over(shared), "low": F.min("group_id").over(shared), "high": F.max("group_id").over(shared)})
+                 .where("low <> high").drop("low", "high"))
     group_of = members.select("doc_id", "group_id", "n_shingles")
     rep_of = members.select(F.col("doc_id").alias("hub"), F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"))
     hubs = (met.groupBy("doc_id", "hub").agg(F.count("*").alias("met")).where("doc_id <> hub")
@@ -189,13 +190,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     links = settle(copies.unionByName(similar_pairs(first, docs, size, percent)))
 
     # Then whoever met without being in one component yet, if the sizes allow a link.
+    # A group counts with the components of all its sets, not only of those that speak for it.
     found = settle(components(links))
     placed = members.join(found, members.doc_id == found.id, "left").select(
         "doc_id", "rep", "group_id", "n_shingles", "marks", F.coalesce("component", "doc_id").alias("component"))
-    crowds = met.select("shingle", "doc_id").unionByName(sets.select(F.col("group_id").alias("shingle"), F.col("rep").alias("doc_id")))
-    mixed = settle(crowds.join(placed.select("doc_id", "group_id", "component"), "doc_id")
-                   .withColumns({"low": F.min("component").over(shared), "high": F.max("component").over(shared)})
-                   .where("low <> high").select("shingle", "group_id").distinct()
+    spans = placed.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    crowds = met.select("shingle", "group_id").distinct().unionByName(spans.select(F.col("group_id").alias("shingle"), "group_id"))
+    mixed = settle(crowds.join(spans, "group_id")
+                   .withColumns({"low": F.min("low").over(shared), "high": F.max("high").over(shared)})
+                   .where("low <> high").select("shingle", "group_id")
                    .join(placed.where("doc_id = rep").drop("doc_id"), "group_id"))
     left, right = (mixed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("rep", "group_id", "n_shingles", "marks", "component"))) for side in "ab")
     one_group = F.max(F.col("group_id_a") == F.col("group_id_b"))

@@ -88,6 +88,20 @@ def test_similar_documents(docs, rows, nothing):
     assert shingle_join.similar_documents(nothing).count() == 0
 
 
+def test_links_of_documents_with_one_prefix(spark):
+    """Two cuts of one text are each like the whole, but not like each other."""
+    draw, texts = random.Random(5), []
+    for i in range(0, 240, 3):
+        words = prose(draw, 14).split()
+        first, last = " ".join(words[:-2]), " ".join(words[2:])
+        texts += [(None, first)] * (i % 2) + [(i, first), (i + 1, last), (i + 2, " ".join(words))]
+    # Among many other texts, three copies of a shingle don't make it a common one.
+    others = spark.range(1000, 41_000).selectExpr("id as doc_id", "concat('other', id) as text")
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).unionByName(others)
+    got = shingle_join.similar_documents(docs).where("doc_id < 1000").collect()
+    assert len(got) == 240 and [r for r in got if r.component_id != r.doc_id // 3 * 3] == []
+
+
 def test_remove_repeats(docs, rows, nothing):
     got = {r.doc_id: r for r in repeated_bytes.remove_repeats(docs).collect()}
     seen = set()
