@@ -4,7 +4,8 @@ Windows of a text, each as long as an item, get a SimHash: 64 bits that differ i
 places when the windows' word shingles are alike.  An index over four blocks of the
 bits returns every item within RADIUS bits: if two hashes differ in that many bits at
 most, then in one block by a quarter of it at most.  The items it returns are compared
-exactly, by shingles weighted with their counts.
+exactly, by shingles weighted with their counts.  A text that is shorter than an item
+is one window, compared with the sizes that both have.
 
 Only windows that hold a shingle of some item are hashed; for all others that exact
 comparison gives 0.
@@ -70,14 +71,14 @@ class Items:
     def _blocks(hashes: np.ndarray) -> list[np.ndarray]:
         return [(hashes >> np.uint64(BLOCK_BITS * b)).astype(np.int64) & ((1 << BLOCK_BITS) - 1) for b in range(BLOCKS)]
 
-    def within_radius(self, hashes: np.ndarray, size: int) -> set[tuple[int, int]]:
-        """(position, item) of all hashes and items of ``size`` shingles at most RADIUS bits apart."""
+    def within_radius(self, hashes: np.ndarray, least: int, most: float) -> set[tuple[int, int]]:
+        """(position, item) of all hashes and items of ``least`` to ``most`` shingles at most RADIUS bits apart."""
         pairs = set()
         for (bounds, items), block in zip(self.near, self._blocks(hashes)):
             count = bounds[block + 1] - bounds[block]
             position = np.repeat(np.arange(len(hashes)), count)
             item = items[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(bounds[block], count)]
-            close = (self.sizes[item] == size) & (np.bitwise_count(hashes[position] ^ self.hashes[item]) <= RADIUS)
+            close = (self.sizes[item] >= least) & (self.sizes[item] <= most) & (np.bitwise_count(hashes[position] ^ self.hashes[item]) <= RADIUS)
             pairs.update(zip(position[close].tolist(), item[close].tolist()))
         return pairs
 
@@ -90,7 +91,8 @@ class Items:
             low, high = np.searchsorted(doc, [row, row + 1])
             own, inside = codes[low:high], hits[(hits >= low) & (hits < high)] - low
             best: dict[int, tuple[float, int]] = {}
-            for size in np.unique(self.sizes[self.sizes <= len(own)]):
+            # Larger items than 1 / SIMILAR times the text can't be similar enough.
+            for size in np.unique(np.minimum(self.sizes[self.sizes <= len(own) / SIMILAR], len(own))):
                 touched = np.zeros(len(own) + 1, dtype=np.int64)
                 np.add.at(touched, np.maximum(inside - size + 1, 0), 1)
                 np.add.at(touched, inside + 1, -1)
@@ -99,15 +101,15 @@ class Items:
                     continue
                 first = starts[0]
                 hashes = simhashes(own[first:starts[-1] + size], starts - first, size)
-                for position, item in self.within_radius(hashes, size):
+                for position, item in self.within_radius(hashes, size, size / SIMILAR if size == len(own) else size):
                     start = int(starts[position])
                     window = Counter(own[start:start + size].tolist())
                     both = (window & self.counts[item]).total()
-                    similarity = both / (2 * size - both)
+                    similarity = both / (size + int(self.sizes[item]) - both)
                     if similarity >= SIMILAR:
                         best[item] = max(best.get(item, (0.0, 0)), (similarity, -start))
             for item, (similarity, start) in sorted(best.items()):
-                yield int(row), self.ids[item], -start, int(self.sizes[item]) + SHINGLE_WORDS - 1, similarity
+                yield int(row), self.ids[item], -start, min(int(self.sizes[item]), len(own)) + SHINGLE_WORDS - 1, similarity
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

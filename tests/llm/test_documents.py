@@ -128,6 +128,14 @@ def test_benchmark_passages(spark, docs, rows, nothing):
     assert decontaminate.benchmark_passages(nothing, items).count() == decontaminate.benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_texts_shorter_than_an_item(spark):
+    words = prose(random.Random(8), 30).split()
+    cuts = [(30 - n, " ".join(words[:n])) for n in (30, 29, 24, 23, 10, 4)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = decontaminate.benchmark_passages(spark.createDataFrame(cuts, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.similarity) for r in got) == [(0, 0, 30, 1), (1, 0, 29, 25 / 26), (6, 0, 24, 20 / 26)]
+
+
 def test_licenses(spark, nothing):
     texts = [(1, "Foo.\nreleased under\nthe MIT license"), (2, "the license of a driver"), (3, None),
              (4, "x " * 500 + "Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met")]
