@@ -15,21 +15,22 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read
+from .tables import read, settle
 from .words import Text, WordReader, shingles, slices
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.75
 RADIUS = 19
 BLOCKS, BLOCK_BITS = 4, 16
-#: The index takes about 40 kB an item and goes to every task.
+#: Items in one index.  It takes about 40 kB an item and goes to every task.
 MOST_ITEMS = 5000
 SCHEMA = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
@@ -119,12 +120,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has item_id and text.  A-Z and a-z are alike.  Items of fewer than
     SHINGLE_WORDS words, null ones included, are not looked for: they would be found
     by chance.  Null and empty texts hold nothing.  Repeated rows and items are
-    reported one by one; other columns are not read."""
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").limit(MOST_ITEMS + 1).collect()
-    if len(rows) > MOST_ITEMS:
-        raise ValueError(f"more than {MOST_ITEMS} benchmark items: pass them in parts")
-    items = Items([tuple(row) for row in rows])
+    reported one by one; other columns are not read.
 
+    The texts are searched once for every MOST_ITEMS items, and what is found is stored,
+    so that one index at a time is held."""
+    rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator()
+    found = [settle(_passages(docs, Items([tuple(row) for row in part]))) for part in batched(rows, MOST_ITEMS)]
+    return reduce(DataFrame.unionByName, found or [docs.sparkSession.createDataFrame([], SCHEMA)])
+
+
+def _passages(docs: DataFrame, items: Items) -> DataFrame:
+    """The best match of each of ``items`` in each row of ``docs``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold_case=True)
         for batch in batches:

@@ -136,6 +136,15 @@ def test_texts_shorter_than_an_item(spark):
     assert sorted((r.doc_id, r.first_word, r.n_words, r.similarity) for r in got) == [(0, 0, 30, 1), (1, 0, 29, 25 / 26), (6, 0, 24, 20 / 26)]
 
 
+def test_more_items_than_one_index_holds(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MOST_ITEMS", 2)
+    draw = random.Random(9)
+    texts = [(i, prose(draw, 20)) for i in range(5)]
+    docs, items = (spark.createDataFrame(texts, f"{name} long, text string") for name in ("doc_id", "item_id"))
+    got = decontaminate.benchmark_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(5)]
+
+
 def test_licenses(spark, nothing):
     texts = [(1, "Foo.\nreleased under\nthe MIT license"), (2, "the license of a driver"), (3, None),
              (4, "x " * 500 + "Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met")]
