@@ -31,12 +31,13 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     """(source, source_size, target) from one row per source (source, source_size).
 
     Sources in code-point order, null last, weigh 1, 2, 3 in turn and share the total.
+    Those without words have their weights too, but are left out of the result.
     No target passes MOST_REPEATS times the source's size; what is over goes to the
     others by weight.  With the sources sorted by size per weight, some first ones are
     full and the rest share what remains; the first source that its share doesn't fill
     tells the level."""
     place = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))
-    caps = sizes.where("source_size > 0").withColumn("weight", (place - 1) % 3 + 1).withColumn("most", F.col("source_size") * MOST_REPEATS)
+    caps = sizes.withColumn("weight", (place - 1) % 3 + 1).where("source_size > 0").withColumn("most", F.col("source_size") * MOST_REPEATS)
     fullest = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").isNull(), "source")
     before = fullest.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(1))

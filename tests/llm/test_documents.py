@@ -168,6 +168,11 @@ def test_mixture(docs, rows, nothing):
     assert mixture.mix_sources(nothing).count() == 0
 
 
+def test_weights_count_sources_without_words(spark):
+    sizes = spark.createDataFrame([("a", 0), ("b", 600), ("c", 600)], "source string, source_size long")
+    assert {r.source: r.target for r in mixture.source_targets(sizes).collect()} == {"b": 480, "c": 720}
+
+
 def test_highest_quotients(spark):
     targets = {"a": 6400.0, "b": 2500.0, "c": 700.0}
     frame = spark.createDataFrame([(s, t, t) for s, t in targets.items()], "source string, source_size double, target double")
