@@ -5,7 +5,9 @@ FUNCTION ... RETURN <expression>``).  Their bodies are SQL expressions over
 Spark's built-in functions, so a query written purely in SQL plans like the
 DataFrame jobs and nothing runs in Python.  A SQL function cannot be called on
 a lambda variable inside another function's body, so each body is generated
-self-contained from the small text builders below.
+self-contained from the small text builders below.  Only ``zone_chips`` is a Python
+function, as Spark has no expression for the bytes of a number; it is for zones, and is
+used as ``FROM zones, LATERAL zone_chips(shape, 9) AS chip``.
 
 =====================================  =============================================
 ``st_geomfromgeojson(text)``           GeoJSON geometry text -> geometry struct
@@ -22,6 +24,8 @@ self-contained from the small text builders below.
 ``grid_cell(x, y, res)``               hexagonal cell id, the grid of the DataFrame jobs
 ``grid_rows(edges, res)``              grid rows that edges meet: ``{r, band}``, band the row's edges
 ``grid_row_chips(r, band, res)``       chips of one grid row: ``{cell, is_core, edges}``
+``zone_chips(geometry, res)``          table function: a zone's cells, whether each is wholly
+                                       inside, and the zone's part of it as Well-Known Binary
 =====================================  =============================================
 """
 
@@ -30,6 +34,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import udtf
 
 from geozone.functions import grid
 from geozone.functions.geometry import EDGE, GEOMETRY
@@ -231,8 +236,19 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
 }
 
 
+class ZoneChips:
+    """Rows of ``zone_chips``; none for a null geometry or one that is not polygonal."""
+
+    def eval(self, shape, res):
+        from geozone.operators.chips import zone_chips
+
+        if shape is not None and shape["type"] in ("Polygon", "MultiPolygon"):
+            yield from zone_chips([[[(v["x"], v["y"]) for v in ring] for ring in part] for part in shape["parts"]], res)
+
+
 def register(spark: SparkSession) -> list[str]:
     """Create every function for this session; returns their names."""
     for name, (params, returns, body) in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
-    return list(FUNCTIONS)
+    spark.udtf.register("zone_chips", udtf(ZoneChips, returnType="cell: bigint, is_core: boolean, wkb: binary"))
+    return [*FUNCTIONS, "zone_chips"]

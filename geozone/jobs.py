@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from geozone.functions import grid
 from geozone.operators import chips as CH
-from geozone.operators import tessellate as T
 from geozone.operators import tuning
 from geozone.operators.borders import nearest_zone, shared_borders
 from geozone.operators.spatial_join import ZoneIndex, refine, unindexed_join
@@ -27,8 +26,11 @@ from geozone.plans import trip_quality as Q
 from geozone.plans import trip_tables as TT
 from geozone.plans import zone_tables as ZT
 from geozone.plans import zoning as ZN
+from geozone.plans.pipelines import refresh_after_each_delivery
+from geozone.plans.sql_chips import chip_demand
 from geozone.plans.sql_density import zone_density
 from geozone.sources import catalog as C
+from geozone.sources.layers import Layers
 
 DEFAULT_RES = 9
 
@@ -167,7 +169,7 @@ def zones_indexed(spark, data_dir, role: str = "pickup", res: int = DEFAULT_RES)
 
 
 def tessellation_profile(spark, data_dir, resolutions=(7, 8, 9, 10)):
-    z = T.zone_edges(ZN.usable_zones(zone_files(spark, data_dir)))
+    z = ZN.usable_zones(zone_files(spark, data_dir))
     return tuning.tessellation_profile(z, resolutions)
 
 
@@ -396,6 +398,11 @@ def zone_density_sql(spark, data_dir):
     return zone_density(spark, f"{data_dir}/taxi_trips.parquet", f"{data_dir}/zone_files.parquet", db, loc)
 
 
+def chip_demand_sql(spark, data_dir, res: int = DEFAULT_RES):
+    db, loc = scratch_database(spark, "chip_demand")
+    return chip_demand(spark, f"{data_dir}/taxi_trips.parquet", f"{data_dir}/zone_files.parquet", db, loc, res)
+
+
 # --------------------------------------------------------------------------
 # data quality
 # --------------------------------------------------------------------------
@@ -430,6 +437,19 @@ def unify_trip_layouts(spark, data_dir):
 # layers
 # --------------------------------------------------------------------------
 
+def refreshed(spark: SparkSession, layer: str, rows: DataFrame) -> DataFrame:
+    """Store one layer that each run replaces."""
+    layers = Layers(spark, *scratch_database(spark, "taxi_layers"))
+    with layers.refresh() as store:
+        store(layer, rows)
+    return layers.read(layer)
+
+
+def failsafe_gold_refresh(spark, data_dir, res: int = DEFAULT_RES):
+    layers = Layers(spark, *scratch_database(spark, "taxi_refresh"))
+    return refresh_after_each_delivery(layers, trips(spark, data_dir), zone_files(spark, data_dir), res)
+
+
 def trips_bronze(spark, data_dir):
     db, loc = scratch_database(spark, "taxi_bronze")
     C.create_database(spark, db, loc)
@@ -444,9 +464,7 @@ def zones_silver(spark, data_dir):
 
 
 def zones_silver_with_json(spark, data_dir):
-    db, loc = scratch_database(spark, "taxi_silver")
-    C.create_database(spark, db, loc)
-    return C.refresh_table(ZT.silver_zones(features(spark, data_dir), with_json=True), f"{db}.neighborhood_silver_dlt")
+    return refreshed(spark, "neighborhood_silver_dlt", ZT.silver_zones(features(spark, data_dir), with_json=True))
 
 
 def trips_silver(spark, data_dir):
@@ -456,9 +474,7 @@ def trips_silver(spark, data_dir):
 
 
 def trips_silver_wide(spark, data_dir):
-    db, loc = scratch_database(spark, "taxi_silver")
-    C.create_database(spark, db, loc)
-    return C.refresh_table(TT.silver_trips_wide(trips(spark, data_dir)), f"{db}.taxi_trips_silver_dlt")
+    return refreshed(spark, "taxi_trips_silver_dlt", TT.silver_trips_wide(trips(spark, data_dir)))
 
 
 def trips_indexed(spark, data_dir, res: int = DEFAULT_RES):

@@ -2,21 +2,22 @@
 
 The indexed join follows the plan a spatial index gives on any SQL engine:
 
-1. tessellate the (small) zone table into chips keyed by grid cell, and fold
-   the chips of a cell into one row: ``cell -> array<chip>``;
+1. tessellate the zone table (:mod:`geozone.operators.tessellate`) and fold it into two
+   lookup tables: the border chips of each grid cell, and the runs of core cells of each
+   grid row;
 2. compute each point's cell with plain arithmetic;
-3. equi-join points to that lookup table on the cell id (a broadcast hash join
-   when the table's measured size allows, else a shuffle join);
-4. keep the chips that are core or whose edges hold the point strictly inside.
+3. equi-join the points to both lookup tables (broadcast hash joins when their measured
+   sizes allow, else shuffled joins in which hot cells are split);
+4. keep the border chips whose edges hold the point strictly inside, and the runs that
+   the point's cell is part of.
 
-Every point meets at most one lookup row, so step 3 never multiplies the large
+Every point meets at most one row of each table, so step 3 never multiplies the large
 side; matches come back as an array column that callers explode, count or
 reduce to distinct labels as their query needs.  Nothing on the point side
 leaves the JVM.
 
-The unindexed join answers the same question with no grid at all: a
-broadcast nested-loop join on bounding boxes followed by the exact test over
-every edge of the zone.  It is the yardstick for the indexed join.
+The unindexed join answers the same question with no grid at all, from bounding boxes and
+the exact test over every edge of a zone.  It is the yardstick for the indexed join.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from geozone.functions import geometry as G
 from geozone.functions import grid
 from geozone.operators import tessellate as T
+from geozone.operators.lookup import HOT_ROWS, lookup_join
 
 # Largest lookup table (estimated bytes) that is broadcast to every executor.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -37,76 +39,75 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 @dataclass
 class ZoneIndex:
-    """Cell-keyed lookup table of zone chips at one resolution."""
+    """Lookup tables of zone chips at one resolution."""
 
-    table: DataFrame          # cell bigint, chips array<struct<payload..., is_core, edges>>
-    chips: DataFrame          # one row per (zone, cell): payload..., cell, is_core, edges
+    chips: DataFrame          # see tessellate.cover; persisted
     res: int
     payload: tuple[str, ...]
     estimated_bytes: int
     broadcast: bool
+    hot_rows: int = HOT_ROWS
 
     @classmethod
-    def build(cls, zones: DataFrame, res: int = 9, payload: tuple[str, ...] = ("feature_id", "zone"),
-              geom_col: str = "geom", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> "ZoneIndex":
+    def build(cls, zones: DataFrame, res: int = 9, payload: tuple[str, ...] = ("feature_id", "zone"), geom_col: str = "geom",
+              broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, hot_rows: int = HOT_ROWS) -> "ZoneIndex":
         """Tessellate usable ``zones`` (one row per polygonal feature) at ``res``.
 
-        ``payload`` columns are carried on every chip and come back with each
-        match.  The lookup table is persisted and measured once; it is
-        broadcast only when its estimated size is under ``broadcast_limit``.
-        """
-        grid.check_resolution(res)
-        chips = T.cover(T.zone_edges(zones, geom_col), res, list(payload))
-        chips = chips.persist(StorageLevel.MEMORY_AND_DISK)
-        table = (chips.groupBy("cell")
-                 .agg(F.collect_list(F.struct(*payload, "is_core", "edges")).alias("chips"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = table.select(F.count(F.lit(1)).alias("cells"),
-                             F.sum(F.size("chips")).alias("chips"),
-                             F.sum(F.aggregate("chips", F.lit(0), lambda a, c: a + F.size(c["edges"]))).alias("edges")
-                             ).first()
-        cells, nchips, nedges = (stats["cells"] or 0), (stats["chips"] or 0), (stats["edges"] or 0)
-        est = 32 * cells + (48 + 16 * len(payload)) * nchips + 48 * nedges
-        return cls(table, chips, res, tuple(payload), int(est), est <= broadcast_limit)
-
-    def _lookup(self) -> DataFrame:
-        t = self.table.select(F.col("cell").alias("__icell"), F.col("chips").alias("__chips"))
-        return F.broadcast(t) if self.broadcast else t
-
-    def locate(self, points: DataFrame, x: str, y: str, out: str = "zones",
-               on_edge: str | None = None) -> DataFrame:
-        """Add ``out``: every chip (its payload) whose zone strictly contains
-        the point ``(x, y)``; an empty array for points in no zone.  All point
-        rows are kept.  With ``on_edge``, also add a flag telling whether the
-        point lies on an edge or vertex of some zone."""
+        ``payload`` columns are carried on every chip and come back with each match; they
+        must tell features apart.  The chips are persisted and measured once, and
+        broadcast only when their estimated size is under ``broadcast_limit``."""
+        chips = T.cover(zones, res, list(payload), geom_col).persist(StorageLevel.MEMORY_AND_DISK)
+        rows, edges = chips.agg(F.count("*"), F.coalesce(F.sum(F.size("edges")), F.lit(0))).first()
+        size = (112 + 16 * len(payload)) * rows + 48 * edges
+        return cls(chips, res, tuple(payload), size, size <= broadcast_limit, hot_rows)
+
+    def release(self) -> None:
+        """Give back the memory of the chips, once no result will be computed from them."""
+        self.chips.unpersist()
+
+    def _candidates(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Add ``__cell``, the cell's border chips ``__border`` and the core runs ``__core``
+        that the cell is part of; null for none."""
+        q, r = grid.axial(x, y, self.res)
+        inside = grid.in_range(x, y)
+        border = (self.chips.where("not is_core").groupBy(grid.cell_id(F.col("first"), F.col("r"), self.res).alias("__cell"))
+                  .agg(F.collect_list(F.struct(*self.payload, "box", "edges")).alias("__border")))
+        core = (self.chips.where("is_core").groupBy(F.col("r").alias("__row"))
+                .agg(F.collect_list(F.struct(*self.payload, "first", "last")).alias("__runs")))
+        found = points.withColumns({"__cell": grid.point_cell(x, y, self.res), "__row": F.when(inside, r.cast("bigint")),
+                                    "__q": F.when(inside, q.cast("bigint"))})
+        found = lookup_join(found, "__cell", border, self.broadcast, self.hot_rows)
+        found = lookup_join(found, "__row", core, self.broadcast, self.hot_rows)
+        here = F.filter("__runs", lambda run: (run["first"] <= F.col("__q")) & (F.col("__q") <= run["last"]))
+        return found.withColumn("__core", here).drop("__row", "__q", "__runs")
+
+    def locate(self, points: DataFrame, x: str, y: str, out: str = "zones", on_edge: str | None = None) -> DataFrame:
+        """Add ``out``: every zone (its payload) that strictly contains the point
+        ``(x, y)``; an empty array for points in no zone.  All point rows are kept.  With
+        ``on_edge``, also add a flag telling whether the point lies on an edge or vertex
+        of some zone."""
         px, py = F.col(x), F.col(y)
-        pts = points.withColumn("__cell", grid.point_cell(px, py, self.res))
-        lk = self._lookup()
-        j = pts.join(lk, pts["__cell"] == lk["__icell"], "left")
-        hit = F.filter(F.col("__chips"), lambda c: c["is_core"] | G.strictly_inside(c["edges"], px, py))
-        keep = F.transform(hit, lambda c: F.struct(*[c[p].alias(p) for p in self.payload]))
-        j = j.withColumn(out, F.coalesce(keep, self._empty_matches()))
-        if on_edge:
-            j = j.withColumn(on_edge, F.coalesce(
-                F.exists(F.col("__chips"), lambda c: G.on_any_edge(c["edges"], px, py)), F.lit(False)))
-        return j.drop("__cell", "__icell", "__chips")
-
-    def _empty_matches(self) -> Column:
-        # a typed empty array<struct<payload...>>, taken from the chip schema
+        near = lambda c: ((px >= c["box"]["min_x"]) & (px <= c["box"]["max_x"]) & (py >= c["box"]["min_y"]) & (py <= c["box"]["max_y"]))
+        found = self._candidates(points, x, y)
         fields = self.chips.select(*self.payload).schema
-        ddl = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in fields)
-        return F.array().cast(f"array<struct<{ddl}>>")
+        zone = lambda c: F.struct(*(c[p].alias(p) for p in self.payload))
+        none = F.array().cast("array<struct<" + ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in fields) + ">>")
+        held = F.filter("__border", lambda c: near(c) & G.strictly_inside(c["edges"], px, py))
+        found = found.withColumn(out, F.concat(*(F.coalesce(F.transform(c, zone), none) for c in (held, F.col("__core")))))
+        if on_edge:
+            touches = F.exists("__border", lambda c: near(c) & G.on_any_edge(c["edges"], px, py))
+            found = found.withColumn(on_edge, F.coalesce(touches, F.lit(False)))
+        return found.drop("__cell", "__border", "__core")
 
     def candidate_pairs(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Pair every point with every chip sharing its cell (before any
-        containment test).  Adds ``cell`` and the chip's payload,
-        ``is_core`` and ``edges``."""
-        px, py = F.col(x), F.col(y)
-        pts = points.withColumn("cell", grid.point_cell(px, py, self.res))
-        ch = self.chips.select("cell", *self.payload, "is_core", "edges")
-        if self.broadcast:
-            ch = F.broadcast(ch)
-        return pts.join(ch, "cell", "inner")
+        """Pair every point with every chip of its cell, before any containment test.
+        Adds ``cell`` and the chip's payload, ``is_core`` and ``edges``."""
+        chip = lambda core: lambda c: F.struct(*(c[p].alias(p) for p in self.payload), F.lit(core).alias("is_core"),
+                                               (F.array().cast(T.EDGES) if core else c["edges"]).alias("edges"))
+        kind = F.transform("__border", chip(False))
+        pairs = F.concat(F.coalesce(kind, F.array()), F.coalesce(F.transform("__core", chip(True)), F.array()))
+        found = self._candidates(points, x, y).withColumn("__chip", F.explode(pairs))
+        return found.select(*points.columns, F.col("__cell").alias("cell"), "__chip.*")
 
 
 def refine(pairs: DataFrame, x: str, y: str) -> DataFrame:
@@ -120,16 +121,18 @@ def labels(matches, field: str = "zone") -> Column:
                                                  lambda m: m[field]), lambda v: v.isNotNull()))
 
 
-def unindexed_join(points: DataFrame, x: str, y: str, zones: DataFrame,
-                   payload: tuple[str, ...] = ("zone",), geom_col: str = "geom") -> DataFrame:
+def unindexed_join(points: DataFrame, x: str, y: str, zones: DataFrame, payload: tuple[str, ...] = ("zone",),
+                   geom_col: str = "geom", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Label points with every zone strictly containing them, without a grid.
 
-    Zones are broadcast (they are a bounded dimension table) and matched by
-    bounding box, then tested against all of their edges.  One row per
-    (point row, containing zone); points in no zone are dropped.
+    A point is compared with the zones whose bounding boxes hold it.  The zones are
+    measured and broadcast if they are small.  Otherwise both sides are dealt by
+    longitude: the range of all zones is cut into as many strips as there are zones, a
+    zone goes to each strip that its box meets, and strips are joined one by one.  One row
+    per (point row, containing zone); points in no zone are dropped.
     """
-    z = (zones.select(*payload, G.polygon_edges(F.col(geom_col), F.lit(0)).alias("__edges"),
-                      G.bounding_box(F.col(geom_col)).alias("__bb")))
+    z = zones.select(*payload, G.polygon_edges(F.col(geom_col), F.lit(0)).alias("__edges"), G.bounding_box(F.col(geom_col)).alias("__bb"))
+    count, edges, west, east = z.agg(F.count("*"), F.sum(F.size("__edges")), F.min("__bb.min_x"), F.max("__bb.max_x")).first()
     px, py = F.col(x), F.col(y)
     # one condition, cheap box test first: a separate filter would be pushed
     # into the join ahead of the box test and run the edge scan for every pair
@@ -137,4 +140,9 @@ def unindexed_join(points: DataFrame, x: str, y: str, zones: DataFrame,
             & (py > F.col("__bb.min_y")) & (py < F.col("__bb.max_y"))
             & G.strictly_inside(F.col("__edges"), px, py))
     pts = points.where(G.finite(px) & G.finite(py))
-    return pts.join(F.broadcast(z), cond, "inner").drop("__edges", "__bb")
+    if 48 * (edges or 0) + 100 * count <= broadcast_limit:
+        return pts.join(F.broadcast(z), cond, "inner").drop("__edges", "__bb")
+    strip = lambda c: F.floor((c - west) / ((east - west) / count or 1.0))
+    z = z.withColumn("__strip", F.explode(F.sequence(strip(F.col("__bb.min_x")), strip(F.col("__bb.max_x")))))
+    pts = pts.where((px > west) & (px < east)).withColumn("__at", strip(px))
+    return pts.join(z.hint("merge"), (F.col("__at") == F.col("__strip")) & cond, "inner").drop("__edges", "__bb", "__strip", "__at")

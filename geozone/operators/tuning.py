@@ -21,6 +21,7 @@ across runs and engines.  The 16 resolutions are generated per polygon with
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +70,11 @@ def fraction_sample(zones: DataFrame, fraction: float) -> DataFrame:
 
 def optimal_resolution(zones: DataFrame, sample_fraction: float = 0.75, min_cells: float = 10.0) -> DataFrame:
     """One row: the coarsest resolution whose median sampled polygon spans at
-    least ``min_cells`` cells (15 if none does), with the evidence."""
+    least ``min_cells`` cells (15 if none does), with the evidence.  Raises
+    ValueError if the sample has no polygon."""
     m = _metrics(fraction_sample(zones, sample_fraction))
+    if m.isEmpty():
+        raise ValueError("no polygon in the sample to choose a resolution from")
     ok = m.where(F.col("p50_cells") >= min_cells)
     best = ok.agg(F.min("resolution").alias("resolution"))
     return (best.join(m, "resolution", "left")
@@ -78,19 +82,16 @@ def optimal_resolution(zones: DataFrame, sample_fraction: float = 0.75, min_cell
                     "cell_area", "n_sampled", "p50_cells", F.lit(sample_fraction).alias("sample_fraction")))
 
 
-def tessellation_profile(zones_with_edges: DataFrame, resolutions=(7, 8, 9, 10)) -> DataFrame:
+def tessellation_profile(zones: DataFrame, resolutions=(7, 8, 9, 10)) -> DataFrame:
     """Per zone and resolution: chips made by tessellation and their core share.
 
     Border chips are cells an edge touches (the join's chips, before
     clipping), so a cell touched only along its rim counts as a chip here.
     """
     keys = ["feature_id", "file_name", "feature_index", "zone"]
-    out = None
-    for res in resolutions:
-        grid.check_resolution(res)
-        c = (T.cover(zones_with_edges, res, keys)
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("chips"), F.sum(F.col("is_core").cast("bigint")).alias("core_chips"))
-             .withColumn("resolution", F.lit(res)))
-        out = c if out is None else out.unionByName(c)
-    return out.select("file_name", F.col("feature_index").cast("int"), "zone", "resolution", "chips", "core_chips",
-                      (F.col("core_chips") / F.col("chips")).alias("core_share"))
+    cells = F.col("last") - F.col("first") + 1
+    profiles = [T.cover(zones, res, keys).groupBy(*keys).agg(F.sum(cells).alias("chips"), F.sum(F.when(F.col("is_core"), cells).otherwise(0)).alias("core_chips"))
+                .withColumn("resolution", F.lit(res)) for res in resolutions]
+    return reduce(DataFrame.unionByName, profiles).select(
+        "file_name", F.col("feature_index").cast("int"), "zone", "resolution", "chips", "core_chips",
+        (F.col("core_chips") / F.col("chips")).alias("core_share"))

@@ -63,12 +63,16 @@ def silver_trips_wide(trips: DataFrame, drop: tuple[str, ...] = DEFAULT_DROP) ->
 def index_trips(silver: DataFrame, res: int = 9) -> DataFrame:
     """Add both ends' grid cells and the trip line to WKT-point trips.
 
-    Coordinates are read back from the stored WKT once, with one regular
-    expression per point.
+    Trips that still have their coordinate columns use those.  For others the
+    coordinates are read back from the WKT, with one regular expression per number.
     """
     grid.check_resolution(res)
-    px, py = G.point_wkt_x("pickup_geom"), G.point_wkt_y("pickup_geom")
-    dx, dy = G.point_wkt_x("dropoff_geom"), G.point_wkt_y("dropoff_geom")
+    if {"pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"} <= set(silver.columns):
+        ends = [("pickup_longitude", "pickup_latitude"), ("dropoff_longitude", "dropoff_latitude")]
+        (px, py), (dx, dy) = ([F.when(G.finite(x) & G.finite(y), F.col(c)) for c in (x, y)] for x, y in ends)
+    else:
+        px, py = G.point_wkt_x("pickup_geom"), G.point_wkt_y("pickup_geom")
+        dx, dy = G.point_wkt_x("dropoff_geom"), G.point_wkt_y("dropoff_geom")
     t = (silver.withColumn("__px", px).withColumn("__py", py).withColumn("__dx", dx).withColumn("__dy", dy))
     return (t.withColumn("pickup_cell", grid.point_cell("__px", "__py", res))
             .withColumn("dropoff_cell", grid.point_cell("__dx", "__dy", res))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geozone.operators import chips as CH
-from geozone.operators.spatial_join import ZoneIndex, unindexed_join
+from geozone.operators.spatial_join import ZoneIndex, refine, unindexed_join
 from geozone.sources import zones as Z
 from tests import shapes
 
@@ -31,7 +31,7 @@ def _indexed(index, pts):
     return sorted((r[0], r[1]) for r in located.select("trip_id", F.explode("m.zone")).collect())
 
 
-@pytest.mark.parametrize("res", [7, 8, 9, 10])
+@pytest.mark.parametrize("res", [0, 4, 7, 8, 9, 10, 11])
 def test_indexed_equals_unindexed(spark, zones, res):
     pts = _points(spark)
     truth = sorted((r["trip_id"], r["zone"]) for r in unindexed_join(pts, "x", "y", zones, ("zone",)).collect())
@@ -39,6 +39,42 @@ def test_indexed_equals_unindexed(spark, zones, res):
     assert _indexed(idx, pts) == truth
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffled partitions apart, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_shuffled_joins_equal_broadcast_ones(spark, zones, many_tasks):
+    pts = _points(spark)
+    pts = pts.unionAll(spark.range(500).select("id", F.lit(0.005).alias("x"), F.lit(0.005).alias("y")))
+    pts = pts.unionAll(spark.range(500).select("id", F.lit(None).cast("double").alias("x"), F.lit(0.005).alias("y")))
+    small = ZoneIndex.build(zones, 9, ("feature_id", "zone"))
+    large = ZoneIndex.build(zones, 9, ("feature_id", "zone"), broadcast_limit=0, hot_rows=40)
+    assert small.broadcast and not large.broadcast
+    want = _indexed(small, pts)
+    assert _indexed(large, pts) == want
+    assert large.locate(pts, "x", "y", "m").count() == pts.count()
+    # The 501 points of one cell are dealt to several tasks, and so are those without a cell.
+    spread = large._candidates(pts, "x", "y").where("x is null or x = 0.005").groupBy("x", F.spark_partition_id()).count()
+    assert max(r["count"] for r in spread.collect()) < 400
+    assert sorted(map(tuple, unindexed_join(pts, "x", "y", zones, ("zone",), broadcast_limit=0).select("trip_id", "zone").collect()), key=str) == sorted(want, key=str)
+
+
+def test_candidates_hold_every_match(spark, zones):
+    pts = _points(spark)
+    pairs = ZoneIndex.build(zones, 9, ("feature_id", "zone")).candidate_pairs(pts, "x", "y")
+    kept = refine(pairs, "x", "y")
+    assert sorted((r.trip_id, r.zone) for r in kept.collect() if r.zone) == _indexed_named(spark, zones, pts)
+    assert pairs.count() > kept.count()
+
+
+def _indexed_named(spark, zones, pts):
+    return [m for m in _indexed(ZoneIndex.build(zones, 9, ("feature_id", "zone")), pts) if m[1]]
+
+
 def test_edge_cases(spark, zones):
     idx = ZoneIndex.build(zones, 9, ("feature_id", "zone"))
     got = {}
@@ -72,7 +108,7 @@ def test_points_on_cell_seams(spark, zones):
     assert got == [(i, "Square") for i, _, _ in pts]
 
 
-@pytest.mark.parametrize("res", [8, 9])
+@pytest.mark.parametrize("res", [3, 8, 9, 11])
 def test_tessellation_laws(spark, zones, res):
     chips = CH.tessellate(zones, res, ["feature_id", "zone"]).collect()
     areas = {r["zone"]: 0.0 for r in chips}
