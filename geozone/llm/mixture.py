@@ -5,8 +5,9 @@ order and cut into blocks of equal size.  Blocks are given out by the Sainte-Lag
 rule: a source's next block always goes to the highest quotient of target by
 1/2, 3/2, 5/2, ... blocks.  The output is made of shards; each takes the next
 quotients in turn, so its quotas are whole numbers and the shards so far always
-follow the targets.  A seeded choice then picks the blocks.  A source whose target
-is above its size repeats blocks, each as often as the others or once more.
+follow the targets.  A source's blocks are drawn in a seeded order, and each shard takes
+as many of the next ones as its quota says.  A source whose target is above its size
+starts over, so it repeats each block as often as the others or once more.
 
 Everything is DataFrame work.  Positions come from two levels of running sums, so
 no task handles a whole source.
@@ -14,7 +15,7 @@ no task handles a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import read, settle, word_count
@@ -24,7 +25,7 @@ SHARD_WORDS = 1_000_000
 MOST_REPEATS = 3
 LANE_ROWS = 5000
 #: Larger than any number of blocks of a source, and prime: steps of this size visit every block once.
-STRIDE = 2_147_483_647
+STRIDE = (1 << 61) - 1
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -49,21 +50,47 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("source", "source_size", F.least(F.col("most").cast("double"), F.coalesce(F.col("weight") * F.col("level"), "most")).alias("target")))
 
 
+def with_shards(targets: DataFrame, shard_words: int) -> DataFrame:
+    """Add ``shards``, the number of shards of the whole mix."""
+    return targets.withColumn("shards", F.ceil(F.sum("target").over(Window.partitionBy(F.lit(1))) / shard_words).cast("int"))
+
+
 def shard_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """(source, shard, quota): whole blocks of each source in each shard.
 
     When a share s of all blocks has been given out by highest quotients, a source has
     target * s / block blocks, rounded: the quotients of those are the ones above the
     bar.  A shard's quota is what its share adds."""
-    shards = F.ceil(F.sum("target").over(Window.partitionBy(F.lit(1))) / shard_words).cast("int")
     given = lambda shard: F.round(F.col("target") * shard / F.col("shards") / block_words)
-    return (targets.withColumn("shards", shards).withColumn("shard", F.explode(F.expr("sequence(1, shards)")))
+    return (with_shards(targets, shard_words).withColumn("shard", F.explode(F.expr("sequence(1, shards)")))
             .select("source", "shard", (given(F.col("shard")) - given(F.col("shard") - 1)).cast("long").alias("quota")))
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS) -> DataFrame:
+def block_draws(block_words: int, seed: int) -> Column:
+    """(shard, words) for each time that the mix takes a block, or a part of one, of the
+    words from ``begin`` to ``end`` of a source with ``quota``, ``blocks``, ``target`` and ``shards``.
+
+    A block's turn is its place in the seeded order: steps of STRIDE, so all differ.  It is
+    drawn at this turn and after each further round of all blocks, until the quota is
+    reached.  The first ``given`` draws are those of the first shards."""
+    steps = f"({STRIDE} % blocks)"
+    turn = (f"if(blocks < 3000000000, (block * {steps} + {seed}) % blocks, "
+            f"cast((cast(block AS decimal(18)) * cast({steps} AS decimal(18)) + {seed}) % blocks AS bigint))")
+    words = f"least(end, (block + 1) * {block_words}) - greatest(begin, block * {block_words})"
+    given = lambda shard: f"round(target * ({shard}) / shards / {block_words})"
+    likely = f"cast(ceil((draw + 0.5D) * {block_words} * shards / target) AS int)"
+    shard = f"aggregate(array(0), {likely}, (s, _) -> if({given('s - 1')} > draw, s - 1, if({given('s')} <= draw, s + 1, s)))"
+    return F.expr(f"""
+        flatten(transform(
+            transform(sequence(begin div {block_words}, (end - 1) div {block_words}), block -> struct({turn} AS turn, {words} AS words)),
+            b -> transform(filter(transform(sequence(0, {MOST_REPEATS - 1}), round -> b.turn + round * blocks), draw -> draw < quota),
+                           draw -> struct({shard} AS shard, b.words AS words))))""")
+
+
+def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, source): doc_id, source, size, source_size,
-    target (of its source) and taken, the words that the mix takes of it.
+    target (of its source), taken, the words that the mix takes of it, and draws, the
+    shards that take them with the words of each block.
 
     A document at a block's edge may be taken in part.  None is taken more than
     MOST_REPEATS times.  Null and empty texts have size 0 and nothing taken; the null
@@ -76,10 +103,9 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS)
     lane_start = per_lane.withColumn("lane_start", F.sum("words").over(Window.partitionBy("source").orderBy("lane")) - F.col("words"))
     sources = per_lane.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = settle(source_targets(sources))
-    quotas = shard_quotas(targets, block_words).groupBy("source").agg(F.sum("quota").alias("quota"))
-    plan = (targets.join(quotas, targets.source.eqNullSafe(quotas.source)).drop(quotas.source)
-            .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-            .withColumn("quota", F.least("quota", F.col("blocks") * MOST_REPEATS)))
+    # The quotas of all shards together: see shard_quotas.
+    plan = (with_shards(targets, shard_words).withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+            .withColumn("quota", F.least(F.round(F.col("target") / block_words).cast("long"), F.col("blocks") * MOST_REPEATS)))
 
     in_lane = Window.partitionBy("source", "lane").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lane_start = lane_start.select(F.col("source").alias("s"), F.col("lane").alias("l"), "lane_start")
@@ -88,14 +114,10 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS)
     placed = placed.withColumn("end", F.col("end") + F.col("lane_start")).withColumn("begin", F.col("end") - F.col("size"))
     plan = plan.withColumnRenamed("source", "s")
     placed = placed.join(plan, placed.source.eqNullSafe(plan.s), "left").drop("s")
-    # A block's turn in the seeded choice: all turns differ, as STRIDE is prime.
-    taken = F.expr(f"""
-        aggregate(sequence(begin div {block_words}, (end - 1) div {block_words}), 0L, (words, block) -> words
-            + (quota div blocks + if(pmod(block * {STRIDE} + {seed}, blocks) < quota % blocks, 1, 0))
-            * (least(end, (block + 1) * {block_words}) - greatest(begin, block * {block_words})))""")
+    placed = placed.withColumn("draws", F.when(F.col("size") > 0, block_draws(block_words, seed)))
+    taken = F.coalesce(F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"]), F.lit(0))
     return placed.select("doc_id", "source", "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
-                         F.coalesce("target", F.lit(0.0)).alias("target"),
-                         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))
+                         F.coalesce("target", F.lit(0.0)).alias("target"), taken.cast("long").alias("taken"), "draws")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ from .words import Text, WordReader, mix, slices
 LENGTH = 100
 ANCHOR = 24
 INDEX_BYTES = 1 << 20
-_PLACE_BITS = 28
+_PLACE_BITS = 31  # no text is longer
 
 
 def _pieces(text: Text, reader: WordReader) -> tuple[np.ndarray, ...]:

@@ -57,7 +57,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
       another Last-Modified; the record keeps its own headers and has no body;
     - ``missing``: there is no earlier response, or url or captured_at is null.
 
-    A record without validators takes the response.  Records of another kind are
+    A record without validators takes the response.  A revisit without record_id can't be
+    told from others and is ``missing``.  Records of another kind are
     ignored, as are other columns."""
     micros = F.unix_micros(F.col("captured_at").cast("timestamp"))
     narrow = settle(records.where(F.col("kind").isin("response", "revisit")).select(
@@ -78,7 +79,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = found.select("record_id", F.when(F.col("found").isNull(), "missing").when(agrees, "resolved").otherwise("changed").alias("outcome"),
                            F.when(agrees, F.col("found.record_id")).alias("response_id")).dropDuplicates(["record_id"])
     stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body").dropDuplicates(["response_id"])
-    return (records.where("kind = 'revisit'").select("record_id", "url", "captured_at", "headers").join(matched, "record_id", "left")
-            .join(stored, "response_id", "left")
+    revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", "headers").join(matched, "record_id", "left")
+    # Records without a response match nothing; the second key spreads them over all tasks.
+    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "url", "captured_at")).otherwise(0)
+    return (revisits.withColumn("spread", spread).join(stored.withColumn("spread", F.lit(0)), ["response_id", "spread"], "left")
             .select("record_id", "url", "captured_at", "response_id", F.coalesce("outcome", F.lit("missing")).alias("outcome"),
                     F.when(F.col("response_id").isNotNull(), merge_headers(F.col("stored"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"), "body"))

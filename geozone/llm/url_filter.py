@@ -22,7 +22,8 @@ from .tables import read, settle
 #: (verdict, host, path): a rule fits the host and its subdomains where the path begins so.
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
-#: Largest filter that is handed to every task: 64 MB, enough for about 30 million listed keys.
+#: Largest filter that is handed to every task: 64 MB, enough for about 30 million listed
+#: keys.  More keys are dealt to several cascades.
 MOST_WORDS = 1 << 23
 _UPPER, _LOWER = (bytes(range(ord(a), ord(a) + 26)).decode() for a in "Aa")
 
@@ -42,21 +43,23 @@ def longest_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return found
 
 
+def filter_size(listed: int, others: int) -> tuple[int, int]:
+    """(hashes, words of 64 bits) of a filter that errs on about as many of the other keys
+    as are listed, or on one in eight."""
+    hashes = max(3, math.ceil(math.log2(max(1, others / listed))))
+    return hashes, math.ceil(listed * hashes * 1.4427 / 64)
+
+
 class Cascade:
     """Exact membership of keys from a known universe."""
 
     def __init__(self, universe: DataFrame):
-        """``universe``: key and listed (boolean), one row a key."""
-        universe = settle(universe)
+        """``universe``: key and listed (boolean), one row a key; a stored table."""
         self.levels: list[tuple[DataFrame, int, int]] = []
         held, others = universe.where("listed").select("key"), universe.where("not listed").select("key")
         size, against = held.count(), others.count()
         while size:
-            # The first filter errs on few of the many other keys, the later ones on one in eight.
-            hashes = 3 if self.levels else max(3, math.ceil(math.log2(max(1, against / size))))
-            words = math.ceil(size * hashes * 1.4427 / 64)
-            if words > MOST_WORDS:
-                raise ValueError(f"{size} keys need a filter of {words * 8} bytes; split the list by host")
+            hashes, words = filter_size(size, 1 if self.levels else against)
             self.levels.append((self._filter(held, len(self.levels), words, hashes), words, hashes))
             wrong = settle(others.where(self._passes(F.col("key"), len(self.levels) - 1)))
             held, others = wrong, held
@@ -94,21 +97,34 @@ def junk_marks(html: Column) -> Column:
     return F.coalesce(marks * 10 > F.regexp_count(html, F.lit(r"\s+")), F.lit(False))
 
 
-def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple = RULES, listed: DataFrame | None = None) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, host, path, rule and verdict.
 
-    The longest rule that fits decides.  Elsewhere an address (host and path) is
-    blocked if any page found there is junk.  A null URL, or one without ``://``,
-    has an empty address, which is never listed.  Repeated rows are judged alike;
-    other columns are not read."""
+    The longest rule that fits decides.  Elsewhere an address (host and path) is blocked
+    if it is one of ``listed`` (url).  Without that list, the addresses of all pages that
+    are junk are the list.  A null URL, or one without ``://``, has an empty address, which
+    is never listed.  Repeated rows are judged alike; other columns are not read, nor is
+    html where a list is given."""
     host, path = url_parts(F.col("url"))
-    known = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
+    known = pages.select("page_id", host.alias("host"), path.alias("path"), *(["html"] if listed is None else []))
     key = F.concat("host", "path")
-    cascade = Cascade(known.groupBy(key.alias("key")).agg((F.max(junk_marks(F.col("html"))) & (F.first(key) != "")).alias("listed")))
+    if listed is None:
+        universe = known.groupBy(key.alias("key")).agg(F.max(junk_marks(F.col("html"))).alias("listed"))
+    else:
+        bad = listed.select(F.concat(*url_parts(F.col("url"))).alias("key")).distinct().withColumn("bad", F.lit(True))
+        universe = known.select(key.alias("key")).distinct().join(bad, "key", "left").select("key", F.coalesce("bad", F.lit(False)).alias("listed"))
+    universe = settle(universe.select("key", (F.col("listed") & (F.col("key") != "")).alias("listed")))
+    size, total = universe.agg(F.count_if("listed"), F.count("*")).first()
+    parts = math.ceil(1.1 * filter_size(size, total - size)[1] / MOST_WORDS) if size else 1
     rule = longest_rule(F.col("host"), F.col("path"), rules)
-    return (known.select("page_id", "host", "path", rule.alias("found"))
-            .select("page_id", "host", "path", "found.rule", F.coalesce(
-                "found.verdict", F.when(cascade.contains(key), "block").otherwise("allow")).alias("verdict")))
+    known = known.select("page_id", "host", "path", rule.alias("found"))
+    judged = []
+    for part in range(parts):
+        mine = lambda key: F.pmod(F.xxhash64(key, F.lit("part")), F.lit(parts)) == part
+        own, keys = (known, universe) if parts == 1 else (known.where(mine(key)), universe.where(mine(F.col("key"))))
+        verdict = F.coalesce("found.verdict", F.when(Cascade(keys).contains(key), "block").otherwise("allow"))
+        judged.append(own.select("page_id", "host", "path", "found.rule", verdict.alias("verdict")))
+    return reduce(DataFrame.unionAll, judged)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

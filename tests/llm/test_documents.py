@@ -173,6 +173,27 @@ def test_weights_count_sources_without_words(spark):
     assert {r.source: r.target for r in mixture.source_targets(sizes).collect()} == {"b": 480, "c": 720}
 
 
+def test_shards_take_blocks_by_their_quotas(spark):
+    draw = random.Random(2)
+    docs = spark.createDataFrame([(i, prose(draw, draw.randint(1, 90)), draw.choice("aab")) for i in range(400)], "doc_id long, text string, source string")
+    got = mixture.mix_sources(docs, block_words=10, shard_words=3000).collect()
+    targets = spark.createDataFrame([(r.source, r.source_size, r.target) for r in {r.source: r for r in got}.values()], "source string, source_size long, target double")
+    quota = {(r.source, r.shard): 10 * r.quota for r in mixture.shard_quotas(targets, 10, 3000).collect()}
+    words = Counter()
+    for r in got:
+        assert r.taken == sum(d.words for d in r.draws)
+        for d in r.draws:
+            words[r.source, d.shard] += d.words
+    assert len(quota) > 6 and words.keys() == quota.keys()
+    assert all(quota[k] - 30 < words[k] <= quota[k] for k in quota)  # a source's last block may be short
+
+
+def test_turns_differ_in_very_large_sources(spark):
+    row = spark.range(1).selectExpr("5000000000000L begin", "5000000000640L end", "200000000000L blocks", "100000000000L quota", "6.4e12D target", "1000 shards")
+    found = row.select(mixture.block_draws(64, 17).alias("draws")).first().draws
+    assert 0 < len(found) <= 10 and {d.words for d in found} == {64} and all(1 <= d.shard <= 1000 for d in found)
+
+
 def test_highest_quotients(spark):
     targets = {"a": 6400.0, "b": 2500.0, "c": 700.0}
     frame = spark.createDataFrame([(s, t, t) for s, t in targets.items()], "source string, source_size double, target double")

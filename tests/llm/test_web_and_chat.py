@@ -20,6 +20,14 @@ def test_url_rules_and_list(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_long_lists_are_dealt_to_several_cascades(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_WORDS", 4)
+    pages = spark.createDataFrame([(i, f"http://many.net/{i}") for i in range(500)] + [(500, None)], "page_id long, url string")
+    listed = spark.createDataFrame([(f"https://MANY.net/{i}?q",) for i in range(0, 900, 3)] + [(None,)], "url string")
+    got = url_filter.judge_urls(pages, (), listed).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: "allow" if i % 3 or i == 500 else "block" for i in range(501)}
+
+
 def test_revisits(spark):
     day = lambda d, h=0: dt.datetime(2024, 1, d, h)
     rows = [(1, "http://www.a.org/x#top", "response", day(1), {"ETag": "v1", "Content-Type": "text/html", "Age": "5"}, "one"),
