@@ -7,7 +7,7 @@ Each stage takes the documents that the one before it kept, as a stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geozone.llm.decontaminate import benchmark_passages
@@ -34,11 +34,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
             .where("copy = 1 or doc_id is null").drop("copy"))
 
 
+def whole_characters(text: Column) -> Column:
+    """The text without the pieces of characters that a cut has split.
+
+    Those become U+FFFD first.  The text's own ones are kept apart meanwhile, by writing
+    them with U+FDD0, a character that stands for nothing."""
+    own = (("\uFDD0", "\uFDD00"), ("\uFFFD", "\uFDD01"))
+    for character, written in own:
+        text = F.replace(text, F.lit(character), F.lit(written))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\uFFFD"), F.lit(""))
+    for character, written in reversed(own):
+        text = F.replace(text, F.lit(written), F.lit(character))
+    return text
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left.
     A character that a cut splits goes too."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = remove_repeats(docs, carry=COLUMNS[2:]).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
+    kept = F.col("kept").cast("string")
+    left = remove_repeats(docs, carry=COLUMNS[2:]).withColumn("text", F.when(F.col("n_removed") > 0, whole_characters(kept)).otherwise(kept))
     return left.where("text <> ''").withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
