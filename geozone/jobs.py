@@ -9,6 +9,7 @@ shared folder of the cluster), so a run never meets tables of another run.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from geozone.plans import trip_quality as Q
 from geozone.plans import trip_tables as TT
 from geozone.plans import zone_tables as ZT
 from geozone.plans import zoning as ZN
+from geozone.plans.forecast import forecast_demand
+from geozone.plans.map_layer import map_features, write_map_layer
 from geozone.plans.pipelines import refresh_after_each_delivery
 from geozone.plans.sql_chips import chip_demand
 from geozone.plans.sql_density import zone_density
@@ -398,6 +401,25 @@ def zone_density_sql(spark, data_dir):
     return zone_density(spark, f"{data_dir}/taxi_trips.parquet", f"{data_dir}/zone_files.parquet", db, loc)
 
 
+def zone_map_export(spark, data_dir, res: int = DEFAULT_RES):
+    """Write the zones with their trip counts as a map layer and return its features."""
+    zones = ZN.usable_zones(zone_files(spark, data_dir))
+    located = ZN.label_ends(trips(spark, data_dir), ZoneIndex.build(zones, res, ("feature_id",)))
+    counts = zones.select("file_name", F.col("feature_index").cast("int"), "feature_id")
+    for end in ("pickup", "dropoff"):
+        found = located.select(F.explode(f"{end}_matches.feature_id").alias("feature_id")).groupBy("feature_id").agg(F.count("*").alias("n"))
+        counts = counts.join(found, "feature_id", "left").withColumn(f"{end}s", F.coalesce("n", F.lit(0))).drop("n")
+    features = map_features(zone_files(spark, data_dir), counts.drop("feature_id")).persist()
+    write_map_layer(features, scratch_database(spark, "zone_map")[1])
+    return features
+
+
+def zone_demand_forecast(spark, data_dir, first_day: dt.date = dt.date(2015, 12, 1), days: int = 31):
+    labelled = ZN.explode_labels(labelled_trips(spark, data_dir, end="pickup"), "pickup", alias="zone")
+    demand = labelled.groupBy("zone", F.to_date("pickup_datetime").alias("day")).agg(F.count("*").alias("pickups"))
+    return forecast_demand(demand, zone_labels(spark, data_dir), first_day, days)
+
+
 def chip_demand_sql(spark, data_dir, res: int = DEFAULT_RES):
     db, loc = scratch_database(spark, "chip_demand")
     return chip_demand(spark, f"{data_dir}/taxi_trips.parquet", f"{data_dir}/zone_files.parquet", db, loc, res)
