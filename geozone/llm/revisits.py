@@ -81,7 +81,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body").dropDuplicates(["response_id"])
     revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", "headers").join(matched, "record_id", "left")
     # Records without a response match nothing; the second key spreads them over all tasks.
-    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "url", "captured_at")).otherwise(0)
-    return (revisits.withColumn("spread", spread).join(stored.withColumn("spread", F.lit(0)), ["response_id", "spread"], "left")
+    own = F.xxhash64("response_id")
+    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "url", "captured_at")).otherwise(own)
+    return (revisits.withColumn("spread", spread).join(stored.withColumn("spread", own), ["response_id", "spread"], "left")
             .select("record_id", "url", "captured_at", "response_id", F.coalesce("outcome", F.lit("missing")).alias("outcome"),
                     F.when(F.col("response_id").isNotNull(), merge_headers(F.col("stored"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"), "body"))
