@@ -336,15 +336,29 @@ def polygon_edges(g, group_base) -> Column:
         g["parts"], lambda p, i: F.flatten(F.transform(p, lambda r: ring_edges(r, base + i)))))
 
 
+# Closer to an edge's line than this, rounded doubles may tell the wrong side.
+_DOUBTFUL = 1e-9
+
+
 def _cross(e: Column, px: Column, py: Column) -> Column:
-    # > 0 when the point is left of the directed edge, 0 when on its line
-    return (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
+    """Above 0 when the point is left of the directed edge, 0 when on its line.
+
+    Where doubles leave doubt, the coordinates are compared as the decimal numbers that
+    they were written as.  That is exact for up to 13 decimals."""
+    def side(x1, y1, x2, y2, x, y):
+        return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+
+    ends = [e["x1"], e["y1"], e["x2"], e["y2"], px, py]
+    rounded = side(*ends)
+    exact = side(*(c.try_cast("decimal(17,13)") for c in ends)).cast("double")
+    return F.when(F.abs(rounded) < _DOUBTFUL, F.coalesce(exact, rounded)).otherwise(rounded)
+
 
+# Both tests below look at the side last, since few edges are near enough to need it.
 
 def _on_edge(e: Column, c: Column, px: Column, py: Column) -> Column:
-    return ((c == 0)
-            & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
-            & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
+    return ((py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"]))
+            & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"])) & (c == 0))
 
 
 def _crosses_right(e: Column, c: Column, py: Column) -> Column:

@@ -1,3 +1,4 @@
+import json
 import random
 
 import pytest
@@ -108,6 +109,24 @@ def test_points_on_cell_seams(spark, zones):
     assert got == [(i, "Square") for i, _, _ in pts]
 
 
+def test_points_on_sloping_edges(spark):
+    """Points written with six decimals, on the edge between two triangles or one millionth beside it."""
+    (ax, ay), (bx, by) = (-73.99, 40.7), (-73.92, 40.73)
+    lower, upper = shapes.ring((ax, ay), (bx, ay), (bx, by)), shapes.ring((ax, ay), (bx, by), (ax, by))
+    body = json.dumps({"type": "FeatureCollection", "features": [shapes.feature("lower", shapes.poly(lower)), shapes.feature("upper", shapes.poly(upper))]})
+    docs = spark.createDataFrame([("triangles", body)], "file_name string, body string")
+    triangles = Z.usable_zones(Z.zone_features_from_table(docs))
+    pts, want = [], []
+    for k in range(1, 1000):
+        for step, zone in ((0, None), (1, "upper"), (-1, "lower")):
+            x, y = -73_990_000 + 70 * k, 40_700_000 + 30 * k + step
+            want += [(len(pts), zone)] if zone else []
+            pts.append((len(pts), x / 10**6, y / 10**6))
+    pts = spark.createDataFrame(pts, "trip_id long, x double, y double")
+    assert _indexed(ZoneIndex.build(triangles, 9), pts) == want
+    assert sorted(map(tuple, unindexed_join(pts, "x", "y", triangles).select("trip_id", "zone").collect())) == want
+
+
 @pytest.mark.parametrize("res", [3, 8, 9, 11])
 def test_tessellation_laws(spark, zones, res):
     chips = CH.tessellate(zones, res, ["feature_id", "zone"]).collect()
