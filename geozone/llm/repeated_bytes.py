@@ -8,9 +8,9 @@ window only if their anchors are equal.  So the work falls apart by anchor:
 
 1. Anchors that occur once are dropped.
 2. A piece that comes back unchanged is a repeat as a whole.
-3. Different pieces around one anchor go into run-length indexes (see
-   ``run_index``), through which they are streamed to find the windows that an
-   earlier piece has.
+3. Of different pieces around one anchor, earlier ones go into run-length indexes
+   (see ``run_index``).  Later ones are streamed through these, and windows that match
+   in full length are repeats.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .run_index import RunIndex
+from .run_index import END, FREE, RunIndex
 from .tables import read, settle
 from .words import Text, WordReader, mix, slices
 
@@ -85,26 +85,55 @@ def _related(group: list[tuple]) -> list[tuple]:
             if b is not None and times_before[b] > 1 or len(a) == half and times_after[a] > 1]
 
 
+def _seen_before(group: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """(doc, start, end) of spans whose windows lie in an earlier piece of the same group.
+
+    The places of a group's anchors are numbered in order.  Of two numbers, the larger has
+    a 1 in the highest binary digit that differs, and the digits above agree.  So for each
+    digit, the pieces with a 0 are indexed and those with a 1 streamed through the index.
+    Ahead of its anchor, each piece is given two symbols that stand for its group and the
+    digits above.  As each window holds the anchor, whole windows match only where
+    these agree."""
+    order = np.lexsort((start + at, doc, group))
+    group, doc, start, at = group[order], doc[order], start[order], at[order]
+    new_group = np.append(True, group[1:] != group[:-1])
+    new_place = new_group | np.append(True, (doc[1:] != doc[:-1]) | ((start + at)[1:] != (start + at)[:-1]))
+    places = np.cumsum(new_place)
+    number = places - places[new_group][np.cumsum(new_group) - 1]
+
+    size = np.array([len(texts[i]) for i in order]) + 3  # two marks and the end
+    first = np.cumsum(size) - size
+    mark = first + at
+    symbols = np.full(size.sum(), END, dtype=np.uint16)
+    own = np.ones(len(symbols), dtype=bool)
+    own[np.concatenate([mark, mark + 1, first + size - 1])] = False
+    symbols[own] = np.frombuffer(b"".join(texts[i] for i in order), np.uint8)
+
+    seen, digit = np.zeros(len(symbols), dtype=bool), 1
+    while digit <= number.max():
+        later = number & digit > 0
+        _, family = np.unique(np.stack([np.cumsum(new_group), number // (2 * digit)]), axis=1, return_inverse=True)
+        symbols[mark], symbols[mark + 1] = FREE + (family >> 15), FREE + (family & 0x7FFF)
+        earlier = ~later & np.isin(family, family[later])
+        index = RunIndex(symbols[np.repeat(earlier, size)])
+        seen |= index.match_lengths(symbols, first[later], size[later] - 1, LENGTH + 2) == LENGTH + 2
+        digit *= 2
+    # No window begins near the end of a piece, so that runs of windows stay in one.
+    edges = np.flatnonzero(np.diff(seen, prepend=False, append=False))
+    begin, end = edges[::2], edges[1::2] - 1
+    piece = np.searchsorted(first, begin, side="right") - 1
+    return doc[piece], start[piece] + begin - first[piece], start[piece] + end - first[piece] + LENGTH
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of first pieces (anchor, doc_id, start, bytes, at; sorted by anchor) whose
     windows lie in an earlier piece."""
     held, size = [], 0
 
     def search() -> pa.RecordBatch:
-        texts = [np.frombuffer(row[3], np.uint8) for row in held]
-        sizes = np.array([len(t) for t in texts])
-        doc = np.repeat(np.array([row[1] for row in held]), sizes)
-        at = np.repeat(np.array([row[2] for row in held]) - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        order = np.lexsort((at, doc))
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.cumsum(np.append(False, (doc[order][1:] != doc[order][:-1]) | (at[order][1:] != at[order][:-1])))
-        earliest = RunIndex(texts, place, LENGTH).earliest_match(texts, LENGTH)
-        seen = np.flatnonzero((earliest >= 0) & (earliest < place))
-        joined = np.append(False, (np.diff(seen) == 1) & (doc[seen][1:] == doc[seen][:-1]) & (np.diff(at[seen]) == 1)) if len(seen) else seen
-        first = np.flatnonzero(~joined) if len(seen) else seen
-        last = np.append(first[1:] - 1, len(seen) - 1) if len(seen) else seen
-        return pa.RecordBatch.from_arrays([pa.array(doc[seen[first]], pa.int64()), pa.array(at[seen[first]], pa.int32()),
-                                           pa.array(at[seen[last]] + LENGTH, pa.int32())], names=["doc_id", "start", "end"])
+        anchor, doc, start, texts, at = zip(*held)
+        spans = _seen_before(*(np.array(c, dtype=np.int64) for c in (anchor, doc, start, at)), texts)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(spans, (pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "start", "end"])
 
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for _, group in groupby(rows, key=itemgetter(0)):
