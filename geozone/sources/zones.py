@@ -72,11 +72,13 @@ def features(docs: DataFrame) -> DataFrame:
     zone, borough, location_id, json_geometry, raw, geom, usable``.
     ``geom`` is the parsed geometry (first two numbers per position) and
     ``usable`` says it is a Polygon or MultiPolygon with closed rings of four
-    or more positions.
+    or more positions.  The features of one document are dealt to all tasks before
+    their geometries are parsed.
     """
     f = (docs.where(~F.col("is_corrupt"))
          .select("file_name", F.col("type").alias("collection_type"),
-                 F.posexplode("features").alias("feature_index", "f")))
+                 F.posexplode("features").alias("feature_index", "f"))
+         .repartition("file_name", "feature_index"))
     raw = G.geojson_raw(F.col("f.geometry"))
     props = F.coalesce(F.col("f.properties"), F.create_map().cast("map<string,string>"))
     return (f.select("file_name", "feature_index", "collection_type",

@@ -109,3 +109,15 @@ def test_wkb_codec_matches_manual_encoding():
     assert (t, xs, ys, rs, pr) == ("Polygon", [0.0, 1.0, 1.0, 0.0], [0.0, 0.0, 1.0, 0.0], [4], [1])
     assert len(b) == 1 + 4 + 4 + 4 + 4 * 16
     assert not math.isnan(xs[0])
+
+
+def test_features_of_one_document_are_parsed_by_many_tasks(spark):
+    squares = [shapes.feature(str(i), shapes.poly(shapes.square(i / 100, 0.0, 0.01))) for i in range(200)]
+    body = json.dumps({"type": "FeatureCollection", "features": squares})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as for a large document
+    try:
+        found = Z.features(Z.documents_from_table(spark.createDataFrame([("one", body)], "file_name string, body string")))
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("geom").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 4 and sum(r.n for r in tasks) == 200
