@@ -1,9 +1,11 @@
 import json
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from geozone.functions import geometry as G
 from geozone.operators import chips as CH
 from geozone.operators.spatial_join import ZoneIndex, refine, unindexed_join
 from geozone.sources import zones as Z
@@ -127,6 +129,17 @@ def test_points_on_sloping_edges(spark):
     assert sorted(map(tuple, unindexed_join(pts, "x", "y", triangles).select("trip_id", "zone").collect())) == want
 
 
+def test_unindexed_join_looks_only_at_edges_level_with_the_point(spark, monkeypatch):
+    disc = shapes.ring(*((math.cos(k * math.pi / 1000), math.sin(k * math.pi / 1000)) for k in range(2000)))
+    body = json.dumps({"type": "FeatureCollection", "features": [shapes.feature("disc", shapes.poly(disc))]})
+    zones = Z.usable_zones(Z.zone_features_from_table(spark.createDataFrame([("disc", body)], "file_name string, body string")))
+    pts = [(i, i / 50 - 1.01, 0.3) for i in range(101)]
+    points = spark.createDataFrame(pts, "trip_id long, x double, y double")
+    assert sorted(r.trip_id for r in unindexed_join(points, "x", "y", zones).collect()) == [i for i, x, y in pts if math.hypot(x, y) < 1]
+    monkeypatch.setattr(G, "strictly_inside", lambda edges, x, y: F.size(edges) > 20)
+    assert unindexed_join(points, "x", "y", zones).count() == 0
+
+
 @pytest.mark.parametrize("res", [3, 8, 9, 11])
 def test_tessellation_laws(spark, zones, res):
     chips = CH.tessellate(zones, res, ["feature_id", "zone"]).collect()
@@ -137,7 +150,6 @@ def test_tessellation_laws(spark, zones, res):
         seen.add((r["feature_id"], r["cell"]))
         areas[r["zone"]] += r["area"]
         assert r["area"] > 0 and r["wkb"] is not None
-    from geozone.functions import geometry as G
     truth = {r["zone"]: r["a"] for r in zones.groupBy("zone").agg(F.sum(G.polygon_area("geom")).alias("a")).collect()}
     for z, a in truth.items():
         assert areas[z] == pytest.approx(a, rel=1e-9), z
