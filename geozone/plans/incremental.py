@@ -8,10 +8,11 @@
   which rewrites the same partitions: no file is ever half in the table or in
   it twice.
 * :class:`UpsertGold` keeps a pickup-zone gold table keyed by trip id.  Each
-  merge picks, per trip id, the newest version among the stored one and the
-  new records, relabels only trips whose kept version changed, and rewrites
-  the table through a staging table (the stored table is read while merging,
-  so it cannot be overwritten in place).
+  merge labels and stores only those records that are newer than every stored
+  version of their trip; the gold table is a view of each trip's newest
+  version.  Versions are bucketed by trip id, so a merge shuffles the new
+  records alone and rewrites nothing.  A merge that was stopped half way is
+  completed by merging the same records again.
 """
 
 from __future__ import annotations
@@ -65,51 +66,29 @@ class IncrementalGold:
 
 
 class UpsertGold:
-    KEY = ("ingested_at", "source_file", "total_amount", "tip_amount", "pickup_datetime")
+    #: Versions of a trip in order, oldest first; the point settles what the rest leaves open.
+    ORDER = ("ingested_at", "source_file", "total_amount", "tip_amount", "pickup_datetime", "pickup_longitude", "pickup_latitude")
 
-    def __init__(self, spark: SparkSession, table: str, location: str, index: ZoneIndex):
-        self.spark, self.table, self.index = spark, table, index
-        self.latest = f"{table}_latest"
-        self.staging = f"{table}_staging"
-
-    def _exists(self, t: str) -> bool:
-        return self.spark.catalog.tableExists(t)
+    def __init__(self, spark: SparkSession, table: str, location: str, index: ZoneIndex, buckets: int = 64):
+        self.spark, self.table, self.index, self.buckets = spark, table, index, buckets
+        self.versions = f"{table}_versions"
 
     def merge(self, records: DataFrame) -> None:
         """Merge trip records (any order, repeats allowed) into the table."""
-        spark = self.spark
-        self._recover()
-        cols = records.columns
-        new = Q.latest_versions(records).drop("versions").withColumn("__v", F.xxhash64(*cols))
-        if self._exists(self.latest):
-            old = spark.table(self.latest)
-            both = Q.latest_versions(old.drop("__v").unionByName(new.drop("__v"))).drop("versions") \
-                .withColumn("__v", F.xxhash64(*cols))
-            gold_old = spark.table(self.table)
-        else:
-            old, both, gold_old = None, new, None
-        changed = both if old is None else both.join(old.select("trip_id", "__v"), ["trip_id", "__v"], "left_anti")
-        lab = label_ends(changed, self.index, CURRENT_ENDS[:1])
-        fresh = explode_features(lab, "pickup", "pickup_zone").select("trip_id", "pickup_zone", "total_amount",
-                                                                      "ingested_at")
-        if gold_old is not None:
-            kept = gold_old.join(changed.select("trip_id"), "trip_id", "left_anti")
-            gold = kept.unionByName(fresh)
-        else:
-            gold = fresh
-        # stage both, then replace: the sources are read while these are computed
-        both.write.mode("overwrite").saveAsTable(self.staging + "_latest")
-        gold.write.mode("overwrite").saveAsTable(self.staging)
-        self._recover()
-
-    def _recover(self) -> None:
-        """Finish a merge whose staging tables were written but not copied."""
-        spark = self.spark
-        if self._exists(self.staging) and self._exists(self.staging + "_latest"):
-            spark.table(self.staging + "_latest").write.mode("overwrite").saveAsTable(self.latest)
-            spark.table(self.staging).write.mode("overwrite").saveAsTable(self.table)
-            spark.sql(f"DROP TABLE {self.staging}")
-            spark.sql(f"DROP TABLE {self.staging}_latest")
+        spark, age = self.spark, F.struct(*self.ORDER)
+        new = Q.latest_versions(records.select("trip_id", *self.ORDER).repartition(self.buckets, "trip_id")).drop("versions")
+        if spark.catalog.tableExists(self.versions):
+            stored = spark.table(self.versions).select(F.col("trip_id").alias("__id"), age.alias("__age"))
+            new = new.join(stored.hint("merge"), (F.col("trip_id") == F.col("__id")) & (F.col("__age") >= age), "left_anti")
+        rows = (label_ends(new, self.index, CURRENT_ENDS[:1])
+                .select("trip_id", *self.ORDER, F.transform("pickup_matches", lambda zone: zone["zone"]).alias("pickup_zones")))
+        if not self.index.broadcast:  # then labelling has dealt the rows anew
+            rows = rows.repartition(self.buckets, "trip_id")
+        rows.write.mode("append").bucketBy(self.buckets, "trip_id").saveAsTable(self.versions)
+        spark.sql(f"""CREATE VIEW IF NOT EXISTS {self.table} AS
+                      SELECT trip_id, explode(newest.pickup_zones) AS pickup_zone, newest.total_amount, newest.ingested_at
+                      FROM (SELECT trip_id, max(struct({", ".join(self.ORDER)}, pickup_zones)) AS newest
+                            FROM {self.versions} GROUP BY trip_id)""")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
