@@ -4,6 +4,7 @@ that include nulls, empty and long texts, ties and repeated rows."""
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from geozone.llm import decontaminate, licenses, mixture, quality, repeated_bytes, repetition, shingle_join
@@ -217,3 +218,17 @@ def test_quality_on_held_out_texts(spark, nothing):
     assert all(0 <= r.score <= 1 for r in got)
     assert {r.score for r in quality.score_quality(docs, labels.where("quality = 1")).collect()} == {0.5}
     assert quality.score_quality(nothing, labels).count() == 0
+
+
+def test_every_labelled_text_has_a_part_in_the_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(quality, "RARER_ROWS", 20)
+    rows = [(i * 7919, int(i % 20 > 0), *[float(i)] * len(quality.FEATURES)) for i in range(1000)]
+    labelled = spark.createDataFrame(rows, ", ".join(["deal long", "quality int", *(f"{name} double" for name in quality.FEATURES)]))
+    blocks = quality.preference_blocks(labelled, 950, 50).collect()
+    texts = [[set(np.frombuffer(kind)) for kind in (r.good, r.bad)] for r in blocks]
+    assert len(blocks) == 19 and all(good and bad for good, bad in texts)
+    assert set.union(*(good | bad for good, bad in texts)) == set(range(1000))
+    values = spark.range(1000).selectExpr("cast(id div 2 as double) as v")
+    for share in (0.0, 0.3, 0.9995, 1.0):
+        assert quality.value_at(values, share, 1000) == pytest.approx(np.quantile(np.arange(1000) // 2, share))
