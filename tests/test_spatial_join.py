@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geozone.functions import geometry as G
 from geozone.operators import chips as CH
 from geozone.operators.spatial_join import ZoneIndex, refine, unindexed_join
+from geozone.plans.zoning import explode_features
 from geozone.sources import zones as Z
 from tests import shapes
 
@@ -129,6 +130,12 @@ def test_points_on_sloping_edges(spark):
     assert sorted(map(tuple, unindexed_join(pts, "x", "y", triangles).select("trip_id", "zone").collect())) == want
 
 
+def test_zones_of_a_point_are_looked_for_once(spark, zones):
+    located = ZoneIndex.build(zones, 9, ("feature_id", "zone")).locate(_points(spark), "x", "y", "pickup_matches")
+    rows = explode_features(located, "pickup", "pickup_zone").select("trip_id", "pickup_zone")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("filter(__border") == 1
+
+
 def test_unindexed_join_looks_only_at_edges_level_with_the_point(spark, monkeypatch):
     disc = shapes.ring(*((math.cos(k * math.pi / 1000), math.sin(k * math.pi / 1000)) for k in range(2000)))
     body = json.dumps({"type": "FeatureCollection", "features": [shapes.feature("disc", shapes.poly(disc))]})
