@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geozone.functions import geometry as G
 from geozone.operators import chips as CH
+from geozone.operators import tessellate as T
 from geozone.operators.spatial_join import ZoneIndex, refine, unindexed_join
 from geozone.plans.zoning import explode_features
 from geozone.sources import zones as Z
@@ -136,6 +137,15 @@ def test_zones_of_a_point_are_looked_for_once(spark, zones):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("filter(__border") == 1
 
 
+def test_edges_left_of_a_point_are_not_judged(spark, monkeypatch):
+    side = G._cross
+    monkeypatch.setattr(G, "_cross", lambda e, x, y: F.when(F.greatest(e["x1"], e["x2"]) < x, F.raise_error(F.lit("judged")).cast("double")).otherwise(side(e, x, y)))
+    corners = shapes.square(0.0, 0.0, 1.0)
+    edges = spark.createDataFrame([([(0, *map(float, (*a, *b))) for a, b in zip(corners, corners[1:])],)], f"edges {T.EDGES}")
+    points = [(0.5, 0.5), (1.5, 0.5), (1.0, 0.5), (0.5, 1.0)]
+    assert list(edges.select(*(G.strictly_inside("edges", F.lit(x), F.lit(y)) for x, y in points)).first()) == [True, False, False, False]
+
+
 def test_unindexed_join_looks_only_at_edges_level_with_the_point(spark, monkeypatch):
     disc = shapes.ring(*((math.cos(k * math.pi / 1000), math.sin(k * math.pi / 1000)) for k in range(2000)))
     body = json.dumps({"type": "FeatureCollection", "features": [shapes.feature("disc", shapes.poly(disc))]})
